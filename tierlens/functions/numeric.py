@@ -62,3 +62,4 @@ def round_to_long(c: str | Column) -> Column:
     """Half-to-even whole number as bigint; null for null, NaN or infinity."""
     r = F.rint(col_of(c))
     return F.when(is_finite_value(r), r.try_cast("long"))
+

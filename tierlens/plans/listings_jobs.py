@@ -123,10 +123,11 @@ def latest_listing_per_property(spark: SparkSession, data_dir: str) -> DataFrame
     return dedup.latest_per_key(load(spark, data_dir, "listings").select(*LISTING_COLUMNS))
 
 
-LATEST_LISTING_PER_PROPERTY_SQL = """
+LATEST_LISTING_PER_PROPERTY_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY Property_ID
-                               ORDER BY listed_at DESC NULLS LAST, ingested_at DESC) AS rn
+                               ORDER BY listed_at DESC NULLS LAST, ingested_at DESC,
+                                        {', '.join(f'{c} DESC NULLS LAST' for c in LISTING_COLUMNS[1:] if c not in ('listed_at', 'ingested_at'))}) AS rn
   FROM listings WHERE Property_ID IS NOT NULL)
 WHERE rn = 1
 """
