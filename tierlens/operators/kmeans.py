@@ -35,7 +35,7 @@ def indexed_points(rows: DataFrame, keep: list[str]) -> DataFrame:
     ``monotonically_increasing_id`` and are fixed by the checkpoint, so a
     recomputed task cannot renumber rows.
     """
-    return materialize(rows.select(F.monotonically_increasing_id().alias("rid"), *keep, "z"))
+    return materialize(rows.select(F.monotonically_increasing_id().alias("rid"), *keep, "z"), "points")
 
 
 def seed_sample(points: DataFrame, seed: int, size: int = SEED_SAMPLE_ROWS) -> np.ndarray:
@@ -155,7 +155,7 @@ class FitResult:
 def run_lloyd(
     points: DataFrame,
     starts: dict[int, np.ndarray],
-    max_iter: int,
+    max_iter: int | dict[int, int],
     width: int,
     relocate_sample: np.ndarray | None = None,
     stop_when_stable: bool = True,
@@ -168,10 +168,11 @@ def run_lloyd(
     is given, else keep their centre.  A final pass scores models that did
     not stop on a stable assignment.
     """
-    state = {m: {"c": c.astype(float).copy(), "p": None, "it": 0} for m, c in starts.items()}
+    caps = max_iter if isinstance(max_iter, dict) else {m: max_iter for m in starts}
+    state = {m: {"c": c.astype(float).copy(), "p": None, "it": 0, "cap": caps[m]} for m, c in starts.items()}
     done: dict[int, FitResult] = {}
     while True:
-        active = {m: s for m, s in state.items() if m not in done and s["it"] < max_iter}
+        active = {m: s for m, s in state.items() if m not in done and s["it"] < s["cap"]}
         if not active:
             break
         stats = lloyd_pass(points, {m: (s["c"], s["p"]) for m, s in active.items()}, width)
@@ -199,30 +200,38 @@ def run_lloyd(
     return done
 
 
-def fit_restarts(
-    points: DataFrame,
-    ks: list[int],
-    restarts: int,
-    max_iter: int,
-    seed: int,
-    width: int,
-) -> dict[int, FitResult]:
-    """Best fit (lowest inertia, ties to the lower restart) for each k; all share passes."""
-    n_distinct = points.select("z").distinct().limit(max(ks)).count()
-    if n_distinct < max(ks):
-        raise ValueError(f"fewer distinct points ({n_distinct}) than clusters ({max(ks)})")
+@dataclass
+class FitSpec:
+    """A group of restarts: name, k, number of restarts and iteration cap."""
+
+    name: str
+    k: int
+    restarts: int
+    max_iter: int
+
+
+def fit_groups(points: DataFrame, specs: list[FitSpec], seed: int, width: int) -> dict[str, FitResult]:
+    """Best fit per spec (lowest inertia, ties to the lower restart); every restart shares passes.
+
+    Restart r of a k starts from k-means++ with the random stream (seed, k, r).
+    """
+    kmax = max(s.k for s in specs)
+    n_distinct = points.select("z").distinct().limit(kmax).count()
+    if n_distinct < kmax:
+        raise ValueError(f"fewer distinct points ({n_distinct}) than clusters ({kmax})")
     sample = seed_sample(points, seed)
-    starts = {}
-    for ki, k in enumerate(ks):
-        for r in range(restarts):
-            rng = np.random.default_rng([seed, k, r])
-            starts[ki * restarts + r] = kmeans_plus_plus(sample, k, rng)
-    fits = run_lloyd(points, starts, max_iter, width, relocate_sample=sample)
-    best = {}
-    for ki, k in enumerate(ks):
-        cands = [(fits[ki * restarts + r].inertia, r) for r in range(restarts)]
-        _, r = min(cands)
-        best[k] = fits[ki * restarts + r]
+    starts, caps, owner = {}, {}, {}
+    for si, spec in enumerate(specs):
+        for r in range(spec.restarts):
+            m = len(starts)
+            starts[m] = kmeans_plus_plus(sample, spec.k, np.random.default_rng([seed, spec.k, r]))
+            caps[m] = spec.max_iter
+            owner[m] = (si, r)
+    fits = run_lloyd(points, starts, caps, width, relocate_sample=sample)
+    best: dict[str, FitResult] = {}
+    for si, spec in enumerate(specs):
+        cands = sorted((fits[m].inertia, owner[m][1], m) for m in fits if owner[m][0] == si)
+        best[spec.name] = fits[cands[0][2]]
     return best
 
 

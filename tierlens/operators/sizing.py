@@ -51,12 +51,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the shared folder and reading it back.
 
     Used where later steps rely on values that must not change if a task is
-    recomputed (generated row IDs) or where an iterative job rereads the
-    same input many times.
+    recomputed (generated row IDs, range-partition numbers) or where an
+    iterative job rereads the same input many times; Parquet lets each pass
+    read only the columns it needs.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -106,7 +106,6 @@ def tier_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     vals = seg.where(F.col("Cluster_Label").isNotNull()).select(
         "Cluster_Label", nan_to_null("Price_per_SqFt").alias("psf")
     ).where(F.col("psf").isNotNull())
-    vals = materialize(vals)
     ranges = vals.groupBy("Cluster_Label").agg(F.min("psf").alias("min_psf"), F.max("psf").alias("max_psf"))
     median = order_stats.value_at_rank(vals, "Cluster_Label", "psf", F.ceil(F.col("n") / F.lit(2)))
     return ranges.join(median, "Cluster_Label").select(
