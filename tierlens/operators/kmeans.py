@@ -27,6 +27,9 @@ from tierlens.operators.sizing import materialize
 
 SEED_SAMPLE_ROWS = 10_000
 
+# Rows per distance block inside a task.
+PASS_CHUNK = 4096
+
 
 def indexed_points(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Points with a stable row id ``rid``, materialized in the shared folder.
@@ -35,7 +38,12 @@ def indexed_points(rows: DataFrame, keep: list[str]) -> DataFrame:
     ``monotonically_increasing_id`` and are fixed by the checkpoint, so a
     recomputed task cannot renumber rows.
     """
-    return materialize(rows.select(F.monotonically_increasing_id().alias("rid"), *keep, "z"), "points")
+    parts = rows.sparkSession.sparkContext.defaultParallelism
+    indexed = rows.select(F.monotonically_increasing_id().alias("rid"), *keep, "z")
+    if indexed.rdd.getNumPartitions() < parts:
+        # Small inputs load as one partition; spread them so every core takes part in each pass.
+        indexed = indexed.repartition(parts)
+    return materialize(indexed, "points")
 
 
 def seed_sample(points: DataFrame, seed: int, size: int = SEED_SAMPLE_ROWS) -> np.ndarray:
@@ -78,44 +86,53 @@ def lloyd_pass(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray
     Returns per model: counts (k,), sums (k, width), sse (float), changed (int).
     """
 
+    ids = list(models)
+    ks = [len(models[m][0]) for m in ids]
+    offs = np.concatenate([[0], np.cumsum(ks)])
+    cur = np.vstack([models[m][0] for m in ids])
+    has_prev = [models[m][1] is not None for m in ids]
+    prev = np.vstack([models[m][1] if models[m][1] is not None else models[m][0] for m in ids])
+    cur_sq = (cur * cur).sum(1)
+    prev_sq = (prev * prev).sum(1)
+
     def run(batches):
-        acc = {m: [np.zeros(len(c)), np.zeros((len(c), width)), np.zeros(len(c)), np.zeros(len(c))] for m, (c, _) in models.items()}
+        counts = np.zeros(offs[-1])
+        sums = np.zeros((offs[-1], width))
+        sse = np.zeros(offs[-1])
+        changed = np.zeros(offs[-1])
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            x = rb.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            for m, (c, prev) in models.items():
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(2)
-                lab = d2.argmin(1)
-                k = len(c)
-                a = acc[m]
-                a[0] += np.bincount(lab, minlength=k)
-                for j in range(width):
-                    a[1][:, j] += np.bincount(lab, weights=x[:, j], minlength=k)
-                a[2] += np.bincount(lab, weights=d2[np.arange(len(lab)), lab], minlength=k)
-                if prev is not None:
-                    plab = ((x[:, None, :] - prev[None, :, :]) ** 2).sum(2).argmin(1)
-                    a[3] += np.bincount(lab[lab != plab], minlength=k)
-        out = {"model": [], "cluster": [], "count": [], "sse": [], "changed": []}
-        sums = [[] for _ in range(width)]
-        for m, a in acc.items():
-            for j in range(len(a[0])):
-                out["model"].append(m)
-                out["cluster"].append(j)
-                out["count"].append(int(a[0][j]))
-                out["sse"].append(float(a[2][j]))
-                out["changed"].append(int(a[3][j]))
-                for i in range(width):
-                    sums[i].append(float(a[1][j, i]))
+            x_all = rb.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            for start in range(0, x_all.shape[0], PASS_CHUNK):
+                x = x_all[start : start + PASS_CHUNK]
+                n = x.shape[0]
+                rows = np.arange(n)
+                # Squared distances to every centre of every model in one product.
+                g = cur_sq[None, :] - 2.0 * (x @ cur.T)
+                gp = prev_sq[None, :] - 2.0 * (x @ prev.T) if any(has_prev) else None
+                for mi in range(len(ids)):
+                    lo, hi = offs[mi], offs[mi + 1]
+                    k = hi - lo
+                    lab = g[:, lo:hi].argmin(1)
+                    onehot = np.zeros((n, k))
+                    onehot[rows, lab] = 1.0
+                    counts[lo:hi] += onehot.sum(0)
+                    sums[lo:hi] += onehot.T @ x
+                    diff = x - cur[lo + lab]
+                    sse[lo:hi] += onehot.T @ (diff * diff).sum(1)
+                    if has_prev[mi]:
+                        plab = gp[:, lo:hi].argmin(1)
+                        changed[lo:hi] += onehot.T @ (lab != plab).astype(float)
         cols = {
-            "model": pa.array(out["model"], pa.int32()),
-            "cluster": pa.array(out["cluster"], pa.int32()),
-            "count": pa.array(out["count"], pa.int64()),
-            "sse": pa.array(out["sse"], pa.float64()),
-            "changed": pa.array(out["changed"], pa.int64()),
+            "model": pa.array(np.repeat(np.array(ids, dtype=np.int32), ks), pa.int32()),
+            "cluster": pa.array(np.concatenate([np.arange(k) for k in ks]).astype(np.int32), pa.int32()),
+            "count": pa.array(counts.astype(np.int64), pa.int64()),
+            "sse": pa.array(sse, pa.float64()),
+            "changed": pa.array(changed.astype(np.int64), pa.int64()),
         }
         for i in range(width):
-            cols[f"s_{i}"] = pa.array(sums[i], pa.float64())
+            cols[f"s_{i}"] = pa.array(sums[:, i], pa.float64())
         yield pa.RecordBatch.from_pydict(cols)
 
     partial = points.select("z").mapInArrow(run, _pass_schema(width))
