@@ -13,6 +13,7 @@ from tierlens.operators.sizing import materialize, scratch_path
 from tierlens.plans.tier_jobs import SEGMENTED_CTE, segmented_listings
 from tierlens.schema import ALL, LISTING_COLUMNS, SEGMENTED_COLUMNS, SELECTIONS
 from tierlens.sources import segmented_csv
+from tierlens.plans.run_jobs import PARSED_RECORDS_CTE
 from tierlens.sources.run_records import read_run_records
 from tierlens.sources.tables import load
 
@@ -158,6 +159,20 @@ def kpi_report(spark: SparkSession, data_dir: str, run_id: int | None = None) ->
     return reports.kpi_report(reports.portfolio_kpis(load(spark, data_dir, "listings")), parsed)
 
 
+KPI_REPORT_SQL = f"""
+WITH {PARSED_RECORDS_CTE},
+k AS (SELECT count(*) AS n,
+             avg(Sale_Price_INR) FILTER (WHERE NOT isnan(Sale_Price_INR)) / 1e7 AS price,
+             avg(Investment_Yield_Pct) FILTER (WHERE NOT isnan(Investment_Yield_Pct)) AS yld FROM listings),
+r AS (SELECT * FROM parsed ORDER BY finished_at DESC, run_id DESC LIMIT 1)
+SELECT format('{{:,}}', n) AS total_properties,
+       '₹' || printf('%.1f', price) || ' Cr' AS avg_price,
+       CASE WHEN isinf(yld) AND yld > 0 THEN 'inf' ELSE printf('%.2f', yld) END || '%' AS avg_yield,
+       coalesce((SELECT CAST(silhouette_score AS VARCHAR) FROM r), 'N/A') AS silhouette_score,
+       coalesce((SELECT CAST(davies_bouldin_index AS VARCHAR) FROM r), 'N/A') AS davies_bouldin_index
+FROM k"""
+
+
 class Report:
     """The report's state: jittered segmented rows (computed once), importances and a run record.
 
