@@ -38,16 +38,16 @@ def squared_distance(a: str | Column, b: str | Column, width: int) -> Column:
 
 
 def nearest_centre(v: str | Column, centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """Struct (squared_distance, Cluster_ID) of the nearest centre.
+    """Struct (squared_distance, Cluster_ID) of the nearest centre; ties go to the first listed centre.
 
-    Structs order by distance first, then ID, so equal distances go to the
-    lower Cluster_ID.
+    Distances form a plain array of doubles; the first position holding the
+    minimum names the centre, so equal distances go to the earlier (lower)
+    Cluster_ID when centres are listed in ID order.
     """
-    candidates = [
-        F.struct(squared_distance_to(v, c).alias("squared_distance"), F.lit(int(cid)).alias("Cluster_ID"))
-        for cid, c in centres
-    ]
-    return F.array_min(F.array(*candidates))
+    ids = F.array(*[F.lit(int(cid)) for cid, _ in centres])
+    dist = F.array(*[squared_distance_to(v, c) for _, c in centres])
+    best = F.array_min(dist)
+    return F.struct(best.alias("squared_distance"), F.element_at(ids, F.array_position(dist, best).cast("int")).alias("Cluster_ID"))
 
 
 def array_of(cols: Sequence[str | Column]) -> Column:

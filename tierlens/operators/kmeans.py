@@ -30,16 +30,21 @@ SEED_SAMPLE_ROWS = 10_000
 # Rows per distance block inside a task.
 PASS_CHUNK = 4096
 
+# Partial-sum rows (partitions x clusters of all models) up to which a pass
+# adds the partials on the driver instead of in a shuffle.
+DIRECT_COLLECT_ROWS = 50_000
+
 
 def indexed_points(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Points with a stable row id ``rid``, materialized in the shared folder.
+    """``rows`` (the ``keep`` columns) with a stable row id ``rid``, written once to the shared folder.
 
-    ``rows`` must hold ``z`` (array<double>).  The ids come from
-    ``monotonically_increasing_id`` and are fixed by the checkpoint, so a
-    recomputed task cannot renumber rows.
+    The ids come from ``monotonically_increasing_id`` and are fixed by the
+    written copy, so a recomputed task cannot renumber rows.  Later steps
+    derive z-scores from the copy lazily; Parquet lets each pass read only
+    the measure columns.
     """
     parts = rows.sparkSession.sparkContext.defaultParallelism
-    indexed = rows.select(F.monotonically_increasing_id().alias("rid"), *keep, "z")
+    indexed = rows.select(F.monotonically_increasing_id().alias("rid"), *keep)
     if indexed.rdd.getNumPartitions() < parts:
         # Small inputs load as one partition; spread them so every core takes part in each pass.
         indexed = indexed.repartition(parts)
@@ -136,22 +141,31 @@ def lloyd_pass(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray
         yield pa.RecordBatch.from_pydict(cols)
 
     partial = points.select("z").mapInArrow(run, _pass_schema(width))
-    total = partial.groupBy("model", "cluster").agg(
-        F.sum("count").alias("count"),
-        F.sum("sse").alias("sse"),
-        F.sum("changed").alias("changed"),
-        *[F.sum(f"s_{i}").alias(f"s_{i}") for i in range(width)],
-    )
+    partial_rows = points.rdd.getNumPartitions() * int(offs[-1])
+    if partial_rows <= DIRECT_COLLECT_ROWS:
+        # Few partials (partitions x clusters): add them on the driver, saving a shuffle stage.
+        collected = partial.collect()
+    else:
+        collected = (
+            partial.groupBy("model", "cluster")
+            .agg(
+                F.sum("count").alias("count"),
+                F.sum("sse").alias("sse"),
+                F.sum("changed").alias("changed"),
+                *[F.sum(f"s_{i}").alias(f"s_{i}") for i in range(width)],
+            )
+            .collect()
+        )
     result: dict[int, dict] = {}
-    for r in total.collect():
+    for r in collected:
         m = r["model"]
         k = len(models[m][0])
         if m not in result:
             result[m] = {"counts": np.zeros(k), "sums": np.zeros((k, width)), "sse": 0.0, "changed": 0}
         e = result[m]
         j = r["cluster"]
-        e["counts"][j] = r["count"]
-        e["sums"][j] = [r[f"s_{i}"] for i in range(width)]
+        e["counts"][j] += r["count"]
+        e["sums"][j] += [r[f"s_{i}"] for i in range(width)]
         e["sse"] += r["sse"]
         e["changed"] += r["changed"]
     return result
