@@ -91,20 +91,28 @@ def lloyd_pass(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray
     Returns per model: counts (k,), sums (k, width), sse (float), changed (int).
     """
 
-    ids = list(models)
+    # Models of equal k sit side by side, so each group's labels come from one reshaped argmin.
+    ids = sorted(models, key=lambda m: (len(models[m][0]), m))
     ks = [len(models[m][0]) for m in ids]
-    offs = np.concatenate([[0], np.cumsum(ks)])
+    offs = np.concatenate([[0], np.cumsum(ks)]).astype(int)
+    total = int(offs[-1])
+    groups = []
+    for gi, m in enumerate(ids):
+        if gi == 0 or ks[gi] != ks[gi - 1]:
+            groups.append([int(offs[gi]), ks[gi], 0])
+        groups[-1][2] += 1
     cur = np.vstack([models[m][0] for m in ids])
-    has_prev = [models[m][1] is not None for m in ids]
+    has_prev = np.repeat([models[m][1] is not None for m in ids], ks)
     prev = np.vstack([models[m][1] if models[m][1] is not None else models[m][0] for m in ids])
     cur_sq = (cur * cur).sum(1)
     prev_sq = (prev * prev).sum(1)
+    track_changes = bool(has_prev.any())
 
     def run(batches):
-        counts = np.zeros(offs[-1])
-        sums = np.zeros((offs[-1], width))
-        sse = np.zeros(offs[-1])
-        changed = np.zeros(offs[-1])
+        counts = np.zeros(total)
+        sums = np.zeros((total, width))
+        sse = np.zeros(total)
+        changed = np.zeros(total)
         for rb in batches:
             if rb.num_rows == 0:
                 continue
@@ -112,23 +120,23 @@ def lloyd_pass(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray
             for start in range(0, x_all.shape[0], PASS_CHUNK):
                 x = x_all[start : start + PASS_CHUNK]
                 n = x.shape[0]
-                rows = np.arange(n)
-                # Squared distances to every centre of every model in one product.
+                # Squared distances (up to the row's own norm) to every centre of every model in one product.
                 g = cur_sq[None, :] - 2.0 * (x @ cur.T)
-                gp = prev_sq[None, :] - 2.0 * (x @ prev.T) if any(has_prev) else None
-                for mi in range(len(ids)):
-                    lo, hi = offs[mi], offs[mi + 1]
-                    k = hi - lo
-                    lab = g[:, lo:hi].argmin(1)
-                    onehot = np.zeros((n, k))
-                    onehot[rows, lab] = 1.0
-                    counts[lo:hi] += onehot.sum(0)
-                    sums[lo:hi] += onehot.T @ x
-                    diff = x - cur[lo + lab]
-                    sse[lo:hi] += onehot.T @ (diff * diff).sum(1)
-                    if has_prev[mi]:
-                        plab = gp[:, lo:hi].argmin(1)
-                        changed[lo:hi] += onehot.T @ (lab != plab).astype(float)
+                gp = prev_sq[None, :] - 2.0 * (x @ prev.T) if track_changes else None
+                for lo, k, r in groups:
+                    hi = lo + k * r
+                    lab = g[:, lo:hi].reshape(n, r, k).argmin(2)
+                    idx = (lo + np.arange(r) * k)[None, :] + lab
+                    flat = idx.ravel()
+                    counts += np.bincount(flat, minlength=total)
+                    for i in range(width):
+                        sums[:, i] += np.bincount(flat, weights=np.repeat(x[:, i], r), minlength=total)
+                    diff = x[:, None, :] - cur[idx]
+                    sse += np.bincount(flat, weights=(diff * diff).sum(2).ravel(), minlength=total)
+                    if track_changes:
+                        plab = gp[:, lo:hi].reshape(n, r, k).argmin(2)
+                        moved = (lab != plab) & has_prev[idx]
+                        changed += np.bincount(flat, weights=moved.ravel().astype(float), minlength=total)
         cols = {
             "model": pa.array(np.repeat(np.array(ids, dtype=np.int32), ks), pa.int32()),
             "cluster": pa.array(np.concatenate([np.arange(k) for k in ks]).astype(np.int32), pa.int32()),
@@ -141,7 +149,7 @@ def lloyd_pass(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray
         yield pa.RecordBatch.from_pydict(cols)
 
     partial = points.select("z").mapInArrow(run, _pass_schema(width))
-    partial_rows = points.rdd.getNumPartitions() * int(offs[-1])
+    partial_rows = points.rdd.getNumPartitions() * total
     if partial_rows <= DIRECT_COLLECT_ROWS:
         # Few partials (partitions x clusters): add them on the driver, saving a shuffle stage.
         collected = partial.collect()
@@ -190,17 +198,26 @@ def run_lloyd(
     width: int,
     relocate_sample: np.ndarray | None = None,
     stop_when_stable: bool = True,
+    shift_tol: float | None = None,
+    done_before: dict[int, int] | None = None,
 ) -> dict[int, FitResult]:
     """Lloyd iterations for every start at once.
 
     With ``stop_when_stable`` a model stops when no row changes cluster;
-    otherwise exactly ``max_iter`` updates run.  Empty clusters move to the
-    sample point farthest from its nearest centre when ``relocate_sample``
-    is given, else keep their centre.  A final pass scores models that did
-    not stop on a stable assignment.
+    otherwise exactly ``max_iter`` updates run.  With ``shift_tol`` a model
+    also stops once the summed squared movement of its centres in one update
+    is at most ``shift_tol`` (the usual tolerance rule).  Empty clusters move
+    to the sample point farthest from its nearest centre when
+    ``relocate_sample`` is given, else keep their centre.  A final pass
+    scores models that did not stop on a stable assignment.  ``done_before``
+    counts updates already made, so iteration numbers and caps carry over
+    when a fit is resumed.
     """
     caps = max_iter if isinstance(max_iter, dict) else {m: max_iter for m in starts}
-    state = {m: {"c": c.astype(float).copy(), "p": None, "it": 0, "cap": caps[m]} for m, c in starts.items()}
+    before = done_before or {}
+    state = {
+        m: {"c": c.astype(float).copy(), "p": None, "it": before.get(m, 0), "cap": caps[m]} for m, c in starts.items()
+    }
     done: dict[int, FitResult] = {}
     while True:
         active = {m: s for m, s in state.items() if m not in done and s["it"] < s["cap"]}
@@ -219,10 +236,13 @@ def run_lloyd(
                 for slot, j in enumerate(np.flatnonzero(~filled)):
                     new[j] = relocate_sample[order[slot % len(order)]]
             stable = s["p"] is not None and st["changed"] == 0 and filled.all()
+            shift = float(((new - s["c"]) ** 2).sum())
             s["p"], s["c"] = s["c"], new
             s["it"] += 1
             if stop_when_stable and stable:
                 done[m] = FitResult(new, counts, st["sse"], s["it"], True)
+            elif shift_tol is not None and shift <= shift_tol:
+                s["cap"] = s["it"]
     pending = {m: s for m, s in state.items() if m not in done}
     if pending:
         stats = lloyd_pass(points, {m: (s["c"], None) for m, s in pending.items()}, width)
@@ -241,10 +261,30 @@ class FitSpec:
     max_iter: int
 
 
-def fit_groups(points: DataFrame, specs: list[FitSpec], seed: int, width: int) -> dict[str, FitResult]:
+# Relative tolerance on centre movement: a restart stops once its centres
+# move (summed squared shift) by at most this fraction of the mean
+# per-measure variance of the points in one update.
+SHIFT_TOLERANCE = 1e-4
+
+
+def mean_variance(points: DataFrame, width: int) -> float:
+    """Mean over measures of the population variance of ``z`` (one aggregate)."""
+    row = points.agg(*[F.var_pop(F.col("z").getItem(i)) for i in range(width)]).collect()[0]
+    return float(np.mean([v or 0.0 for v in row]))
+
+
+def fit_groups(
+    points: DataFrame, specs: list[FitSpec], seed: int, width: int, tolerance: float = SHIFT_TOLERANCE
+) -> dict[str, FitResult]:
     """Best fit per spec (lowest inertia, ties to the lower restart); every restart shares passes.
 
     Restart r of a k starts from k-means++ with the random stream (seed, k, r).
+    Restarts stop on a stable assignment or once their centres move by at
+    most ``tolerance`` times the mean measure variance; they are compared by
+    the inertia of the centres they stopped at.  The winner of each spec then
+    continues alone until no row changes cluster (or its iteration cap), so
+    its centres are the means of their members; further Lloyd updates only
+    lower its inertia, so it stays the best.
     """
     kmax = max(s.k for s in specs)
     n_distinct = points.select("z").distinct().limit(kmax).count()
@@ -258,12 +298,24 @@ def fit_groups(points: DataFrame, specs: list[FitSpec], seed: int, width: int) -
             starts[m] = kmeans_plus_plus(sample, spec.k, np.random.default_rng([seed, spec.k, r]))
             caps[m] = spec.max_iter
             owner[m] = (si, r)
-    fits = run_lloyd(points, starts, caps, width, relocate_sample=sample)
-    best: dict[str, FitResult] = {}
+    shift_tol = tolerance * mean_variance(points, width) if tolerance else None
+    fits = run_lloyd(points, starts, caps, width, relocate_sample=sample, shift_tol=shift_tol)
+    winners: dict[str, int] = {}
     for si, spec in enumerate(specs):
         cands = sorted((fits[m].inertia, owner[m][1], m) for m in fits if owner[m][0] == si)
-        best[spec.name] = fits[cands[0][2]]
-    return best
+        winners[spec.name] = cands[0][2]
+    unfinished = {m for m in winners.values() if not fits[m].converged and fits[m].iterations < caps[m]}
+    if unfinished:
+        resumed = run_lloyd(
+            points,
+            {m: fits[m].centres for m in unfinished},
+            {m: caps[m] for m in unfinished},
+            width,
+            relocate_sample=sample,
+            done_before={m: fits[m].iterations for m in unfinished},
+        )
+        fits.update(resumed)
+    return {name: fits[m] for name, m in winners.items()}
 
 
 def assign(points: DataFrame, centres: np.ndarray, column: str = "Cluster_ID") -> DataFrame:
