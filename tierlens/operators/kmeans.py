@@ -15,10 +15,12 @@ hash-ordered sample of the points, one random stream per restart.
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,20 @@ def indexed_points(rows: DataFrame, keep: list[str]) -> DataFrame:
     return materialize(indexed, "points")
 
 
+@contextmanager
+def pinned(points: DataFrame):
+    """``rid`` and ``z`` kept in executor memory (spilling to disk) while a fit passes over them many times.
+
+    The kept copy derives from the written points, so a lost executor's part
+    is recomputed from that copy; it is released when the fit ends.
+    """
+    kept = points.select("rid", "z").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def seed_sample(points: DataFrame, seed: int, size: int = SEED_SAMPLE_ROWS) -> np.ndarray:
     """Up to ``size`` points chosen by the smallest hash of their row id (a bounded top-k)."""
     rows = points.select("z").orderBy(F.xxhash64(F.col("rid"), F.lit(seed)), F.col("rid")).limit(size).collect()
@@ -286,36 +302,37 @@ def fit_groups(
     its centres are the means of their members; further Lloyd updates only
     lower its inertia, so it stays the best.
     """
-    kmax = max(s.k for s in specs)
-    n_distinct = points.select("z").distinct().limit(kmax).count()
-    if n_distinct < kmax:
-        raise ValueError(f"fewer distinct points ({n_distinct}) than clusters ({kmax})")
-    sample = seed_sample(points, seed)
-    starts, caps, owner = {}, {}, {}
-    for si, spec in enumerate(specs):
-        for r in range(spec.restarts):
-            m = len(starts)
-            starts[m] = kmeans_plus_plus(sample, spec.k, np.random.default_rng([seed, spec.k, r]))
-            caps[m] = spec.max_iter
-            owner[m] = (si, r)
-    shift_tol = tolerance * mean_variance(points, width) if tolerance else None
-    fits = run_lloyd(points, starts, caps, width, relocate_sample=sample, shift_tol=shift_tol)
-    winners: dict[str, int] = {}
-    for si, spec in enumerate(specs):
-        cands = sorted((fits[m].inertia, owner[m][1], m) for m in fits if owner[m][0] == si)
-        winners[spec.name] = cands[0][2]
-    unfinished = {m for m in winners.values() if not fits[m].converged and fits[m].iterations < caps[m]}
-    if unfinished:
-        resumed = run_lloyd(
-            points,
-            {m: fits[m].centres for m in unfinished},
-            {m: caps[m] for m in unfinished},
-            width,
-            relocate_sample=sample,
-            done_before={m: fits[m].iterations for m in unfinished},
-        )
-        fits.update(resumed)
-    return {name: fits[m] for name, m in winners.items()}
+    with pinned(points) as points:
+        kmax = max(s.k for s in specs)
+        n_distinct = points.select("z").distinct().limit(kmax).count()
+        if n_distinct < kmax:
+            raise ValueError(f"fewer distinct points ({n_distinct}) than clusters ({kmax})")
+        sample = seed_sample(points, seed)
+        starts, caps, owner = {}, {}, {}
+        for si, spec in enumerate(specs):
+            for r in range(spec.restarts):
+                m = len(starts)
+                starts[m] = kmeans_plus_plus(sample, spec.k, np.random.default_rng([seed, spec.k, r]))
+                caps[m] = spec.max_iter
+                owner[m] = (si, r)
+        shift_tol = tolerance * mean_variance(points, width) if tolerance else None
+        fits = run_lloyd(points, starts, caps, width, relocate_sample=sample, shift_tol=shift_tol)
+        winners: dict[str, int] = {}
+        for si, spec in enumerate(specs):
+            cands = sorted((fits[m].inertia, owner[m][1], m) for m in fits if owner[m][0] == si)
+            winners[spec.name] = cands[0][2]
+        unfinished = {m for m in winners.values() if not fits[m].converged and fits[m].iterations < caps[m]}
+        if unfinished:
+            resumed = run_lloyd(
+                points,
+                {m: fits[m].centres for m in unfinished},
+                {m: caps[m] for m in unfinished},
+                width,
+                relocate_sample=sample,
+                done_before={m: fits[m].iterations for m in unfinished},
+            )
+            fits.update(resumed)
+        return {name: fits[m] for name, m in winners.items()}
 
 
 def assign(points: DataFrame, centres: np.ndarray, column: str = "Cluster_ID") -> DataFrame:
