@@ -289,18 +289,37 @@ def mean_variance(points: DataFrame, width: int) -> float:
     return float(np.mean([v or 0.0 for v in row]))
 
 
+def _update(s: dict, st: dict, relocate_sample: np.ndarray | None) -> tuple[np.ndarray, bool, float]:
+    """One Lloyd update of a model's centres from a pass's statistics: new centres, stability, squared shift.
+
+    Empty clusters move to the sample point farthest from its nearest filled centre.
+    """
+    counts = st["counts"]
+    new = s["c"].copy()
+    filled = counts > 0
+    new[filled] = st["sums"][filled] / counts[filled][:, None]
+    if relocate_sample is not None and (~filled).any() and len(relocate_sample):
+        dist = ((relocate_sample[:, None, :] - new[None, filled, :]) ** 2).sum(2).min(1)
+        order = np.argsort(-dist, kind="stable")
+        for slot, j in enumerate(np.flatnonzero(~filled)):
+            new[j] = relocate_sample[order[slot % len(order)]]
+    stable = s["p"] is not None and st["changed"] == 0 and bool(filled.all())
+    return new, stable, float(((new - s["c"]) ** 2).sum())
+
+
 def fit_groups(
     points: DataFrame, specs: list[FitSpec], seed: int, width: int, tolerance: float = SHIFT_TOLERANCE
 ) -> dict[str, FitResult]:
-    """Best fit per spec (lowest inertia, ties to the lower restart); every restart shares passes.
+    """Best fit per spec (lowest inertia, ties to the lower restart); every model shares passes.
 
     Restart r of a k starts from k-means++ with the random stream (seed, k, r).
-    Restarts stop on a stable assignment or once their centres move by at
-    most ``tolerance`` times the mean measure variance; they are compared by
-    the inertia of the centres they stopped at.  The winner of each spec then
-    continues alone until no row changes cluster (or its iteration cap), so
-    its centres are the means of their members; further Lloyd updates only
-    lower its inertia, so it stays the best.
+    A restart stops on a stable assignment, at its iteration cap, or once its
+    centres move by at most ``tolerance`` times the mean measure variance;
+    one more pass then scores the centres it stopped at.  Once all restarts
+    of a spec have stopped, the one with the lowest inertia continues (in
+    the same passes as the other specs' restarts) until no row changes
+    cluster or its cap, so its centres are the means of their members;
+    further Lloyd updates only lower its inertia, so it stays the best.
     """
     with pinned(points) as points:
         kmax = max(s.k for s in specs)
@@ -308,31 +327,53 @@ def fit_groups(
         if n_distinct < kmax:
             raise ValueError(f"fewer distinct points ({n_distinct}) than clusters ({kmax})")
         sample = seed_sample(points, seed)
-        starts, caps, owner = {}, {}, {}
+        state, owner = {}, {}
         for si, spec in enumerate(specs):
             for r in range(spec.restarts):
-                m = len(starts)
-                starts[m] = kmeans_plus_plus(sample, spec.k, np.random.default_rng([seed, spec.k, r]))
-                caps[m] = spec.max_iter
+                m = len(state)
+                start = kmeans_plus_plus(sample, spec.k, np.random.default_rng([seed, spec.k, r]))
+                state[m] = {"c": start, "p": None, "it": 0, "cap": spec.max_iter, "phase": "run"}
                 owner[m] = (si, r)
         shift_tol = tolerance * mean_variance(points, width) if tolerance else None
-        fits = run_lloyd(points, starts, caps, width, relocate_sample=sample, shift_tol=shift_tol)
+        unresolved = set(range(len(specs)))
         winners: dict[str, int] = {}
-        for si, spec in enumerate(specs):
-            cands = sorted((fits[m].inertia, owner[m][1], m) for m in fits if owner[m][0] == si)
-            winners[spec.name] = cands[0][2]
-        unfinished = {m for m in winners.values() if not fits[m].converged and fits[m].iterations < caps[m]}
-        if unfinished:
-            resumed = run_lloyd(
-                points,
-                {m: fits[m].centres for m in unfinished},
-                {m: caps[m] for m in unfinished},
-                width,
-                relocate_sample=sample,
-                done_before={m: fits[m].iterations for m in unfinished},
-            )
-            fits.update(resumed)
-        return {name: fits[m] for name, m in winners.items()}
+        while True:
+            for si in sorted(unresolved):
+                members = [m for m in state if owner[m][0] == si]
+                if not all(state[m]["phase"] in ("parked", "done") for m in members):
+                    continue
+                unresolved.discard(si)
+                win = min(members, key=lambda m: (state[m]["fit"].inertia, owner[m][1]))
+                winners[specs[si].name] = win
+                w = state[win]
+                if w["phase"] == "parked" and not w["fit"].converged and w["it"] < w["cap"]:
+                    # Continue from the update the scoring pass already computed.
+                    w["c"], w["p"] = w["next"]
+                    w["it"] += 1
+                    w["phase"] = "resume" if w["it"] < w["cap"] else "final"
+            active = {m: s for m, s in state.items() if s["phase"] in ("run", "score", "resume", "final")}
+            if not active:
+                break
+            stats = lloyd_pass(points, {m: (s["c"], s["p"]) for m, s in active.items()}, width)
+            for m, s in active.items():
+                st = stats[m]
+                new, stable, shift = _update(s, st, sample)
+                if s["phase"] in ("score", "final"):
+                    # The pass measured the centres the model stopped at.
+                    s["fit"] = FitResult(s["c"], st["counts"], st["sse"], s["it"], stable)
+                    s["next"] = (new, s["c"])
+                    s["phase"] = "parked" if s["phase"] == "score" else "done"
+                    continue
+                s["p"], s["c"] = s["c"], new
+                s["it"] += 1
+                if stable:
+                    s["fit"] = FitResult(new, st["counts"], st["sse"], s["it"], True)
+                    s["phase"] = "done"
+                elif s["it"] >= s["cap"]:
+                    s["phase"] = "score" if s["phase"] == "run" else "final"
+                elif s["phase"] == "run" and shift_tol is not None and shift <= shift_tol:
+                    s["phase"] = "score"
+        return {name: state[m]["fit"] for name, m in winners.items()}
 
 
 def assign(points: DataFrame, centres: np.ndarray, column: str = "Cluster_ID") -> DataFrame:
