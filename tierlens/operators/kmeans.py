@@ -215,7 +215,6 @@ def run_lloyd(
     relocate_sample: np.ndarray | None = None,
     stop_when_stable: bool = True,
     shift_tol: float | None = None,
-    done_before: dict[int, int] | None = None,
 ) -> dict[int, FitResult]:
     """Lloyd iterations for every start at once.
 
@@ -225,15 +224,10 @@ def run_lloyd(
     is at most ``shift_tol`` (the usual tolerance rule).  Empty clusters move
     to the sample point farthest from its nearest centre when
     ``relocate_sample`` is given, else keep their centre.  A final pass
-    scores models that did not stop on a stable assignment.  ``done_before``
-    counts updates already made, so iteration numbers and caps carry over
-    when a fit is resumed.
+    scores models that did not stop on a stable assignment.
     """
     caps = max_iter if isinstance(max_iter, dict) else {m: max_iter for m in starts}
-    before = done_before or {}
-    state = {
-        m: {"c": c.astype(float).copy(), "p": None, "it": before.get(m, 0), "cap": caps[m]} for m, c in starts.items()
-    }
+    state = {m: {"c": c.astype(float).copy(), "p": None, "it": 0, "cap": caps[m]} for m, c in starts.items()}
     done: dict[int, FitResult] = {}
     while True:
         active = {m: s for m, s in state.items() if m not in done and s["it"] < s["cap"]}
@@ -242,21 +236,11 @@ def run_lloyd(
         stats = lloyd_pass(points, {m: (s["c"], s["p"]) for m, s in active.items()}, width)
         for m, s in active.items():
             st = stats[m]
-            counts = st["counts"]
-            new = s["c"].copy()
-            filled = counts > 0
-            new[filled] = st["sums"][filled] / counts[filled][:, None]
-            if relocate_sample is not None and (~filled).any() and len(relocate_sample):
-                dist = ((relocate_sample[:, None, :] - new[None, filled, :]) ** 2).sum(2).min(1)
-                order = np.argsort(-dist, kind="stable")
-                for slot, j in enumerate(np.flatnonzero(~filled)):
-                    new[j] = relocate_sample[order[slot % len(order)]]
-            stable = s["p"] is not None and st["changed"] == 0 and filled.all()
-            shift = float(((new - s["c"]) ** 2).sum())
+            new, stable, shift = _update(s, st, relocate_sample)
             s["p"], s["c"] = s["c"], new
             s["it"] += 1
             if stop_when_stable and stable:
-                done[m] = FitResult(new, counts, st["sse"], s["it"], True)
+                done[m] = FitResult(new, st["counts"], st["sse"], s["it"], True)
             elif shift_tol is not None and shift <= shift_tol:
                 s["cap"] = s["it"]
     pending = {m: s for m, s in state.items() if m not in done}
