@@ -107,20 +107,25 @@ def _alike(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differing <= 2 * _PERMUTATIONS - _SHARED_BITS)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of documents whose full shingle sets reach the similarity."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) of nodes whose full shingle sets reach the similarity; `texts` has their texts."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = np.zeros(batch.num_rows, dtype=bool)
-            for i, (x, y) in enumerate(zip(shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words))):
+            # Rows come in the order of b, as joined; a leader's set is made once for all its neighbours.
+            b = batch.column(1).to_pylist()
+            first = [i for i in range(len(b)) if i == 0 or b[i] != b[i - 1]]
+            leaders = shingle_sets(batch.column(3).take(pa.array(first, pa.int64())), words)
+            y, new = np.zeros(0, dtype=np.uint64), set(first)
+            for i, x in enumerate(shingle_sets(batch.column(2), words)):
+                y = next(leaders) if i in new else y
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 linked[i] = 100 * common >= percent * (len(x) + len(y) - common)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked))
 
-    texts = docs.select("doc_id", "text")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-    kind = dict(docs.dtypes)["doc_id"]
+    kind = dict(texts.dtypes)["doc_id"]
     return both.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
@@ -147,9 +152,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     placed = details.join(first.drop("rows"), ["set_a", "set_b", "node"]).select("node", F.struct("node", "n_shingles", "bits_0", "bits_1", "bits_2").alias("x"), F.explode("bands").alias("key"))
     shared = placed.groupBy("key").agg(F.min("x").alias("leader"), F.count("*").alias("n")).where("n > 1")
     buckets = materialize(placed.join(shared, "key"), "buckets")
+    texts = materialize(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
 
     tested = buckets.where((F.col("node") != F.col("leader.node")) & _alike("x", "leader", percent)).select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct()
-    links = materialize(_confirmed(tested, docs, words, percent), "links")
+    links = materialize(_confirmed(tested, texts, words, percent), "links")
     components = connected_components(links)
 
     for leaders in (True, False):
@@ -163,7 +169,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
             left = materialize(open_buckets.select("key", "node", "component", "x"), "apart")
             apart = left.join(left.select("key", F.col("component").alias("other"), F.col("x").alias("y")), "key").where("node < y.node")
         apart = apart.where((F.col("component") != F.col("other")) & _alike("x", "y", percent)).select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct()
-        more = materialize(_confirmed(apart, docs, words, percent), "links")
+        more = materialize(_confirmed(apart, texts, words, percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             components = connected_components(links)
