@@ -7,9 +7,9 @@ shingle sets decide.  With 28 bands of 5 values a pair at similarity 0.8 is
 missed once in about 70,000 cases, and less often above it.
 
 Groups of copies may hold a large part of the corpus.  Documents with equal
-shingle sets count as one node.  Within a bucket, nodes are compared with
-one leader at first, then, where a bucket still holds several components,
-with another leader, and what remains apart is compared pair by pair.
+shingle sets count as one node.  Within a bucket, nodes are compared with two
+leaders at first; where a bucket still holds several components after that,
+its nodes are compared across them.
 """
 
 from __future__ import annotations
@@ -150,29 +150,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     first = materialize(first, "sets")
     details = named.select("set_a", "set_b", F.col("doc_id").alias("node"), "n_shingles", "bits_0", "bits_1", "bits_2", "bands")
     placed = details.join(first.drop("rows"), ["set_a", "set_b", "node"]).select("node", F.struct("node", "n_shingles", "bits_0", "bits_1", "bits_2").alias("x"), F.explode("bands").alias("key"))
-    shared = placed.groupBy("key").agg(F.min("x").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    # Two leaders for each bucket, so that one unlike its group doesn't divide it.
+    shared = placed.groupBy("key").agg(F.array(F.min("x"), F.max("x")).alias("leaders"), F.count("*").alias("n")).where("n > 1")
     buckets = materialize(placed.join(shared, "key"), "buckets")
     texts = materialize(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
 
-    tested = buckets.where((F.col("node") != F.col("leader.node")) & _alike("x", "leader", percent)).select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct()
-    links = materialize(_confirmed(tested, texts, words, percent), "links")
+    tested = buckets.select("node", "x", F.explode("leaders").alias("leader")).where((F.col("node") != F.col("leader.node")) & _alike("x", "leader", percent))
+    links = materialize(_confirmed(tested.select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct(), texts, words, percent), "links")
     components = connected_components(links)
 
-    for leaders in (True, False):
-        grouped = buckets.where("n > 2").select("key", "node", "x").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Another leader for each bucket, so that one unlike its group doesn't divide it.
-        other = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("component", "x"), F.xxhash64("key", "node")).alias("leader")).where("low != high")
-        open_buckets = grouped.join(other.select("key", "leader"), "key")
-        if leaders:
-            apart = open_buckets.select("node", "component", "x", F.col("leader.component").alias("other"), F.col("leader.x").alias("y"))
-        else:
-            left = materialize(open_buckets.select("key", "node", "component", "x"), "apart")
-            apart = left.join(left.select("key", F.col("component").alias("other"), F.col("x").alias("y")), "key").where("node < y.node")
-        apart = apart.where((F.col("component") != F.col("other")) & _alike("x", "y", percent)).select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct()
-        more = materialize(_confirmed(apart, texts, words, percent), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            components = connected_components(links)
+    # Where a bucket still holds several components, its pairs across them are compared.
+    grouped = buckets.where("n > 2").select("key", "node", "x").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    divided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    apart = materialize(grouped.join(divided.select("key"), "key"), "apart")
+    across = apart.join(apart.select("key", F.col("component").alias("other"), F.col("x").alias("y")), "key").where("node > y.node AND component != other")
+    across = across.where(_alike("x", "y", percent)).select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct()
+    more = materialize(_confirmed(across, texts, words, percent), "links")
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     groups = first.join(components, "node", "left").where("rows > 1 OR component IS NOT NULL").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
