@@ -56,3 +56,14 @@ def test_resume_after_stop_keeps_committed_state(spark):
     out = current_table.merge_all_runs(spark, path, a, r)
     assert _rows(out) == _rows(tiers.current_tiers(a, r))
     assert out.groupBy("Property_ID").count().where("count > 1").count() == 0
+
+
+def test_stop_before_the_marker_is_whole_changes_nothing(spark):
+    a, r = _inputs(spark)
+    path = tempfile.mkdtemp(prefix="cur-")
+    rows = a.join(r, "run_id")
+    current_table.merge_run(spark, path, rows.where(F.col("run_id") == 10), 10)
+    before = _rows(current_table.read_current(spark, path))
+    with open(f"{path}/.draft-stopped", "w"):
+        pass  # a marker that a stopped merge had begun
+    assert _rows(current_table.read_current(spark, path)) == before

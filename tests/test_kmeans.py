@@ -70,3 +70,11 @@ def test_assign_breaks_ties_to_lower_id(spark):
     pts = _points(spark, np.array([[0.0], [1.0], [2.0]]))
     out = kmeans.assign(pts, np.array([[0.0], [2.0]])).orderBy("rid").collect()
     assert [r.Cluster_ID for r in out] == [0, 0, 1]
+
+
+def test_seeding_draws_a_tiny_far_cluster(spark):
+    rng = np.random.default_rng(2)
+    x = np.vstack([rng.normal(0, 1, (60_000, 2)), rng.normal(300, 1, (3, 2))])
+    candidates, weights = kmeans.seed_candidates(_points(spark, x), 42, 2)
+    assert weights.sum() == len(x)
+    assert weights[(candidates > 200).all(axis=1)].sum() == 3

@@ -59,7 +59,7 @@ def test_tier_classifier_held_out_accuracy(spark, sf001):
 
 
 def test_valuation_beats_the_mean_on_held_out_rows(spark, sf001):
-    val = learning_jobs.price_valuation(spark, sf001)
+    val = learning_jobs.price_valuation(spark, sf001, hold_out=True)
     listings = spark.read.parquet(f"{sf001}/listings.parquet").select("Property_ID", "Price_per_SqFt")
     held = val.where(F.pmod("Property_ID", F.lit(5)) == 0).join(listings.dropDuplicates(["Property_ID"]), "Property_ID")
     held = held.where((F.col("Price_per_SqFt") > 0) & (F.col("Price_per_SqFt") < 1e6))

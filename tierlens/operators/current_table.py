@@ -7,9 +7,8 @@ Layout of the table folder::
 
 A merge reads the latest committed snapshot, combines it with one run's
 assignments (a newer run replaces a property's row; equal finish times go
-to the larger run_id), writes a new snapshot folder and then creates the
-next commit marker with create-if-absent, which the file system does
-atomically.  A snapshot without a marker is ignored, so a job stopped at any
+to the larger run_id), writes a new snapshot folder and then the next commit
+marker, which is written under another name and renamed when it is whole.  A snapshot without a marker is ignored, so a job stopped at any
 point resumes from the last commit without lost or doubled keys, and a run
 already listed in the latest marker is skipped.
 """
@@ -27,7 +26,7 @@ from tierlens.operators.sizing import bounded_broadcast
 CURRENT_SCHEMA = "Property_ID bigint, run_id bigint, finished_at timestamp, Cluster_ID int, Cluster_Label string"
 
 
-class _Fs:
+class MarkerFolder:
     """Minimal Hadoop FileSystem access for markers (works for any Hadoop-supported store)."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -60,14 +59,18 @@ class _Fs:
             stream.close()
 
     def create_exclusive(self, name: str, text: str) -> None:
-        out = self._fs.create(self.path(name), False)
+        """Create a marker that appears with its whole content or not at all; fails if there is one."""
+        draft = self.path(f".draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(self.path(name)) or not self._fs.rename(draft, self.path(name)):
+            raise FileExistsError(name)
 
 
-def _latest_commit(fs: _Fs) -> tuple[int, dict | None]:
+def _latest_commit(fs: MarkerFolder) -> tuple[int, dict | None]:
     commits = sorted(n for n in fs.names() if n.startswith("_commit-") and n.endswith(".json"))
     if not commits:
         return 0, None
@@ -77,7 +80,7 @@ def _latest_commit(fs: _Fs) -> tuple[int, dict | None]:
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest committed snapshot (empty, typed, before the first merge)."""
-    fs = _Fs(spark, table_dir)
+    fs = MarkerFolder(spark, table_dir)
     _, commit = _latest_commit(fs)
     if commit is None:
         return spark.createDataFrame([], CURRENT_SCHEMA)
@@ -89,7 +92,7 @@ def merge_run(spark: SparkSession, table_dir: str, run_rows: DataFrame, run_id:
 
     Returns the table after the merge.  Merging a run already merged is a no-op.
     """
-    fs = _Fs(spark, table_dir)
+    fs = MarkerFolder(spark, table_dir)
     fs.ensure_root()
     version, commit = _latest_commit(fs)
     merged_runs = list(commit["runs"]) if commit else []

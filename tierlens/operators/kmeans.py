@@ -8,13 +8,14 @@ Spark sums these partials per (model, cluster), so only k-sized values reach
 the driver.  A model stops when no row changes cluster (its centres are then
 exactly the means of their members) or at its iteration cap.
 
-Seeding uses k-means++ (Arthur and Vassilvitskii 2007) on a bounded,
-hash-ordered sample of the points, one random stream per restart.
+Seeding is k-means|| (Bahmani et al. 2012): a few passes over all points draw
+candidates in proportion to their squared distance from those drawn so far,
+and every restart picks its start among them, weighted by the points that
+each stands for, with a random stream of its own.
 """
 
 from __future__ import annotations
 
-import math
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -27,15 +28,12 @@ from pyspark.sql import functions as F
 from tierlens.functions.vectors import nearest_centre
 from tierlens.operators.sizing import materialize
 
-SEED_SAMPLE_ROWS = 10_000
+# Passes that draw seeding candidates, and candidates drawn in each.
+SEED_PASSES, SEED_DRAWS = 4, 500
 
 # Rows per distance block inside a task.
 PASS_CHUNK = 4096
 
-# Partial-sum rows (partitions x clusters of all models) up to which a pass
-# adds the partials on the driver instead of in a shuffle.
-DIRECT_COLLECT_ROWS = 50_000
-
 
 def indexed_points(rows: DataFrame, keep: list[str]) -> DataFrame:
     """``rows`` (the ``keep`` columns) with a stable row id ``rid``, written once to the shared folder.
@@ -67,31 +65,66 @@ def pinned(points: DataFrame):
         kept.unpersist()
 
 
-def seed_sample(points: DataFrame, seed: int, size: int = SEED_SAMPLE_ROWS) -> np.ndarray:
-    """Up to ``size`` points chosen by the smallest hash of their row id (a bounded top-k)."""
-    rows = points.select("z").orderBy(F.xxhash64(F.col("rid"), F.lit(seed)), F.col("rid")).limit(size).collect()
-    return np.array([r["z"] for r in rows], dtype=float)
-
-
-def kmeans_plus_plus(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding on the sample (2 + ln k candidates per step)."""
-    n = sample.shape[0]
-    trials = 2 + int(math.log(k))
-    centres = [sample[rng.integers(n)]]
-    closest = ((sample - centres[0]) ** 2).sum(1)
-    for _ in range(1, k):
-        total = closest.sum()
-        if total <= 0:
-            centres.append(sample[rng.integers(n)])
-            continue
-        cand = np.searchsorted(np.cumsum(closest), rng.random(trials) * total)
-        cand = np.clip(cand, 0, n - 1)
-        d = ((sample[cand][:, None, :] - sample[None, :, :]) ** 2).sum(2)
-        pot = np.minimum(closest[None, :], d)
-        best = int(pot.sum(1).argmin())
-        centres.append(sample[cand[best]])
-        closest = pot[best]
-    return np.array(centres)
+def _squared_to_nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre and the squared distance to it."""
+    d = (x * x).sum(1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(1)
+    near = d.argmin(1)
+    return near, ((x - centres[near]) ** 2).sum(1)
+
+
+def seed_candidates(points: DataFrame, seed: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for starting centres, drawn from all points, and the number of points nearest to each.
+
+    A point's key is an exponential variate with its squared distance as the
+    rate, so the smallest keys are a draw without replacement in proportion
+    to that distance.  A few far points are thus drawn from any table.
+    """
+    first = points.orderBy(F.xxhash64("rid", F.lit(seed)), "rid").select("z").first()
+    found = np.array([first["z"]], dtype=float)
+    matrix = lambda column: column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    for turn in range(SEED_PASSES):
+
+        def draw(batches, found=found):
+            for rb in batches:
+                if rb.num_rows:
+                    _, far = _squared_to_nearest(matrix(rb.column(0)), found)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(far > 0, -np.log(rb.column(1).to_numpy()) / far, np.inf)
+                    best = np.argsort(key, kind="stable")[:SEED_DRAWS]
+                    best = pa.array(best[np.isfinite(key[best])])
+                    yield pa.RecordBatch.from_arrays([rb.column(0).take(best), pa.array(key).take(best)], names=["z", "key"])
+
+        uniform = (F.shiftrightunsigned(F.xxhash64("rid", F.lit(seed), F.lit(turn)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        drawn = points.select("z", uniform.alias("u")).mapInArrow(draw, "z array<double>, key double").orderBy("key", "z").limit(SEED_DRAWS).collect()
+        if not drawn:
+            break
+        found = np.vstack([found, np.array([r["z"] for r in drawn], dtype=float)])
+
+    def count(batches):
+        total = np.zeros(len(found), dtype=np.int64)
+        for rb in batches:
+            if rb.num_rows:
+                total += np.bincount(_squared_to_nearest(matrix(rb.column(0)), found)[0], minlength=len(found))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(total)], names=["candidate", "points"])
+
+    weights = np.zeros(len(found))
+    for r in points.select("z").mapInArrow(count, "candidate long, points long").groupBy("candidate").agg(F.sum("points").alias("points")).collect():
+        weights[r["candidate"]] = r["points"]
+    return found, weights
+
+
+def spread_start(candidates: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """``k`` different candidates, each drawn by weight and squared distance from those before it."""
+    chance = weights.astype(float)
+    nearest = np.full(len(candidates), np.inf)
+    chosen: list[int] = []
+    for _ in range(k):
+        if not chance.sum() > 0:
+            chance = (nearest > 0).astype(float) if (nearest > 0).any() else np.ones(len(candidates))
+        chosen.append(int(rng.choice(len(candidates), p=chance / chance.sum())))
+        nearest = np.minimum(nearest, ((candidates - candidates[chosen[-1]]) ** 2).sum(1))
+        chance = weights * nearest
+    return candidates[chosen]
 
 
 def _pass_schema(width: int) -> str:
@@ -165,21 +198,16 @@ def lloyd_pass(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray
         yield pa.RecordBatch.from_pydict(cols)
 
     partial = points.select("z").mapInArrow(run, _pass_schema(width))
-    partial_rows = points.rdd.getNumPartitions() * total
-    if partial_rows <= DIRECT_COLLECT_ROWS:
-        # Few partials (partitions x clusters): add them on the driver, saving a shuffle stage.
-        collected = partial.collect()
-    else:
-        collected = (
-            partial.groupBy("model", "cluster")
-            .agg(
-                F.sum("count").alias("count"),
-                F.sum("sse").alias("sse"),
-                F.sum("changed").alias("changed"),
-                *[F.sum(f"s_{i}").alias(f"s_{i}") for i in range(width)],
-            )
-            .collect()
+    collected = (
+        partial.groupBy("model", "cluster")
+        .agg(
+            F.sum("count").alias("count"),
+            F.sum("sse").alias("sse"),
+            F.sum("changed").alias("changed"),
+            *[F.sum(f"s_{i}").alias(f"s_{i}") for i in range(width)],
         )
+        .collect()
+    )
     result: dict[int, dict] = {}
     for r in collected:
         m = r["model"]
@@ -276,7 +304,7 @@ def mean_variance(points: DataFrame, width: int) -> float:
 def _update(s: dict, st: dict, relocate_sample: np.ndarray | None) -> tuple[np.ndarray, bool, float]:
     """One Lloyd update of a model's centres from a pass's statistics: new centres, stability, squared shift.
 
-    Empty clusters move to the sample point farthest from its nearest filled centre.
+    Empty clusters move to the seeding candidate farthest from its nearest filled centre.
     """
     counts = st["counts"]
     new = s["c"].copy()
@@ -296,7 +324,7 @@ def fit_groups(
 ) -> dict[str, FitResult]:
     """Best fit per spec (lowest inertia, ties to the lower restart); every model shares passes.
 
-    Restart r of a k starts from k-means++ with the random stream (seed, k, r).
+    Restart r of a k starts from seeding candidates drawn with the random stream (seed, k, r).
     A restart stops on a stable assignment, at its iteration cap, or once its
     centres move by at most ``tolerance`` times the mean measure variance;
     one more pass then scores the centres it stopped at.  Once all restarts
@@ -310,12 +338,12 @@ def fit_groups(
         n_distinct = points.select("z").distinct().limit(kmax).count()
         if n_distinct < kmax:
             raise ValueError(f"fewer distinct points ({n_distinct}) than clusters ({kmax})")
-        sample = seed_sample(points, seed)
+        sample, weights = seed_candidates(points, seed, width)
         state, owner = {}, {}
         for si, spec in enumerate(specs):
             for r in range(spec.restarts):
                 m = len(state)
-                start = kmeans_plus_plus(sample, spec.k, np.random.default_rng([seed, spec.k, r]))
+                start = spread_start(sample, weights, spec.k, np.random.default_rng([seed, spec.k, r]))
                 state[m] = {"c": start, "p": None, "it": 0, "cap": spec.max_iter, "phase": "run"}
                 owner[m] = (si, r)
         shift_tol = tolerance * mean_variance(points, width) if tolerance else None

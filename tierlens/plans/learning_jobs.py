@@ -41,16 +41,19 @@ def tier_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.tier_importance_matrix(z_rows, len(MEASURES))
 
 
-def price_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_valuation(spark: SparkSession, data_dir: str, hold_out: bool = False) -> DataFrame:
     """A fair sale price for every usable listing from its measures and ward, and the asking gap.
 
-    The model trains on rows with a positive, finite price per sq ft and a
-    Property_ID not divisible by 5 (the rest are held out to measure fit).
+    The model trains on all rows with a positive, finite price per sq ft;
+    with ``hold_out``, not on those whose Property_ID is null or divisible by
+    5, so that its fit can be measured there.
     Columns: Property_ID, Ward, Sale_Price_INR, fair_price_per_sqft,
     fair_price_inr and price_gap_pct (asking over fair, in percent).
     """
     rows = learning.valuation_inputs(usable_rows(read_listings(spark, data_dir), learning.VALUATION_MEASURES))
-    train = rows.where(F.col("_y").isNotNull() & is_finite_value("_y") & F.col("Property_ID").isNotNull() & ~held_out())
+    train = rows.where(F.col("_y").isNotNull() & is_finite_value("_y"))
+    if hold_out:
+        train = train.where(F.col("Property_ID").isNotNull() & ~held_out())
     model = learning.valuation_model(train)
     scored = model.transform(rows)
     fair_psf = F.exp(F.col("prediction"))

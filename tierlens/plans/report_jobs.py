@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,17 +190,15 @@ class Report:
         try:
             matrix = load(spark, data_dir, "importances")
             self.importance_matrix = matrix.where(F.col("run_id") == F.lit(self.run_id))
-        except Exception:
+        except AnalysisException:
             # No importance matrix: the report still starts, with an empty ranking.
-            self.importance_matrix = None
+            self.importance_matrix = spark.createDataFrame([], "run_id bigint, feature string, Value double, Premium double, Luxury double")
         self.record = read_run_records(records.where(F.col("run_id") == F.lit(self.run_id)))
         self.kpis = reports.kpi_report(reports.portfolio_kpis(self.segmented), self.record)
 
-    def select(self, selection: str = ALL) -> dict[str, DataFrame | None]:
+    def select(self, selection: str = ALL) -> dict[str, DataFrame]:
         """The five outputs of one selection; the ward distribution ignores the selection."""
-        importance = None
-        if self.importance_matrix is not None:
-            importance = rank_importance_op(segment_importance_op(self.importance_matrix, selection))
+        importance = rank_importance_op(segment_importance_op(self.importance_matrix, selection))
         return {
             "summary": reports.segment_summary(self.segmented, selection),
             "map_points": reports.map_points(self.points, selection),
@@ -214,10 +213,12 @@ def report_startup(spark: SparkSession, data_dir: str, run_id: int | None = None
     return Report(spark, data_dir, run_id).kpis
 
 
-def segment_report(spark: SparkSession, data_dir: str, selection: str = ALL) -> DataFrame:
-    """The summary table for one selection; the other four outputs are built alongside."""
-    report = Report(spark, data_dir)
-    return report.select(selection)["summary"]
+def segment_report(spark: SparkSession, data_dir: str, selection: str = ALL, out_dir: str | None = None) -> DataFrame:
+    """The summary table for one selection; all five outputs are written to ``out_dir``, a Parquet folder each."""
+    target = out_dir or scratch_path(spark, "report")
+    for name, output in Report(spark, data_dir).select(selection).items():
+        output.write.mode("overwrite").parquet(f"{target}/{name}")
+    return spark.read.parquet(f"{target}/summary")
 
 
 def write_segmented(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

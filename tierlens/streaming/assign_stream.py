@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tierlens.operators.saved_runs import SavedRun
 from tierlens.plans.run_jobs import default_scoring_run, label_scored
 from tierlens.sources.tables import load
-from tierlens.streaming.source import job_dirs, listings_stream
+from tierlens.streaming.source import fixed_run, job_dirs, listings_stream
 
 
 def start_assign_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: int | None = None, available_now: bool = True):
     """Start the stream; returns (query, output folder).  The run is fixed for the stream's life."""
     records = load(spark, data_dir, "run_records")
-    rid = run_id if run_id is not None else default_scoring_run(records)
+    checkpoint, output = job_dirs(spark, "stream-assign", work_dir)
+    rid = fixed_run(spark, checkpoint, run_id if run_id is not None else default_scoring_run(records))
     run = SavedRun.load(load(spark, data_dir, "run_scalers"), load(spark, data_dir, "run_centres"), rid)
     stream = listings_stream(spark, data_dir)
     scored = label_scored(run.assign(stream), records, rid)
-    checkpoint, output = job_dirs(spark, "stream-assign", work_dir)
     writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(output), output

@@ -23,7 +23,7 @@ from tierlens.functions.vectors import nearest_centre
 from tierlens.operators.saved_runs import SavedRun
 from tierlens.plans.run_jobs import default_scoring_run
 from tierlens.sources.tables import load
-from tierlens.streaming.source import job_dirs, listings_stream
+from tierlens.streaming.source import fixed_run, job_dirs, listings_stream
 
 STATE_SCHEMA = "Cluster_ID int, centre array<double>, weight double"
 
@@ -56,12 +56,12 @@ def start_kmeans_stream(
 ):
     """Start the centre updates; returns (query, state folder)."""
     records = load(spark, data_dir, "run_records")
-    rid = run_id if run_id is not None else default_scoring_run(records)
+    checkpoint, state_dir = job_dirs(spark, "stream-kmeans", work_dir)
+    rid = fixed_run(spark, checkpoint, run_id if run_id is not None else default_scoring_run(records))
     run = SavedRun.load(load(spark, data_dir, "run_scalers"), load(spark, data_dir, "run_centres"), rid)
     initial = [(cid, c, 0.0) for cid, c in run.centres]
     width = len(run.features)
     stream = listings_stream(spark, data_dir).where(all_usable(run.features)).select(run.z_column().alias("z"))
-    checkpoint, state_dir = job_dirs(spark, "stream-kmeans", work_dir)
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         state = _read_state(batch.sparkSession, state_dir, epoch_id, initial)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlens.operators.current_table import MarkerFolder
 from tierlens.operators.sizing import scratch_path
 
 
@@ -27,6 +28,15 @@ def job_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str,
     return f"{base}/checkpoint", f"{base}/output"
 
 
+def fixed_run(spark: SparkSession, checkpoint: str, run_id: int) -> int:
+    """The run that the stream with this checkpoint began with: ``run_id`` at its first start, the same one ever after."""
+    folder = MarkerFolder(spark, checkpoint.rpartition("/")[0])
+    folder.ensure_root()
+    if "run_id" not in folder.names():
+        folder.create_exclusive("run_id", str(run_id))
+    return int(folder.read_text("run_id"))
+
+
 def overwrite_each_batch(path: str):
     """A ``foreachBatch`` function that replaces ``path`` with the batch's full result."""
 
