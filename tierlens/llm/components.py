@@ -22,6 +22,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return near.where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node is tied to one node, which isn't tied on: then that is its component's smallest."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("tied"), F.lit(0).alias("centre"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("centre").alias("centre"))
+    return nodes.where("tied > 1 OR (tied = 1 AND centre = 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of `links` (columns a and b): the smallest node that it reaches.
 
@@ -31,10 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a node to itself or to null are ignored.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    state = None
     while True:
         edges = materialize(_small_star(_large_star(edges)), "components")
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if seen == state:
+        if _settled(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
-        state = seen

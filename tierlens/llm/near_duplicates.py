@@ -167,7 +167,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     across = across.where(_alike("x", "y", percent)).select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = materialize(_confirmed(across, texts, words, percent), "links")
     if not more.isEmpty():
-        components = connected_components(links.union(more))
+        components = connected_components(components.toDF("a", "b").union(more))
 
     groups = first.join(components, "node", "left").where("rows > 1 OR component IS NOT NULL").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
