@@ -123,6 +123,20 @@ def test_near_duplicates_match_all_pairs(docs, empty, rows, words):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_changed_copies_of_one_text_match_all_pairs(spark):
+    """Copies with 0 to 19 changes each lie on both sides of the threshold, also from each other."""
+    r = random.Random(6)
+    original = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(60):
+        copy = list(original)
+        for j in r.sample(range(150), r.randrange(20)):
+            copy[j] = f"new{i}x{j}"
+        rows.append((i, " ".join(copy)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=2).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == _groups(rows, 2, 80)
+
+
 def test_one_document_of_each_group_stays(docs, rows):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -7,9 +7,12 @@ shingle sets decide.  With 28 bands of 5 values a pair at similarity 0.8 is
 missed once in about 70,000 cases, and less often above it.
 
 Groups of copies may hold a large part of the corpus.  Documents with equal
-shingle sets count as one node.  Within a bucket, nodes are compared with two
-leaders at first; where a bucket still holds several components after that,
-its nodes are compared across them.
+shingle sets count as one node.  Copies with changes of their own are more
+like their original than like each other, so each bucket's nodes are compared
+with a leader at first: the one that meets most others over all its buckets.
+Nodes that this leaves outside their leader's component are compared with the
+rest of the bucket by parity bits, which bound the difference of two sets, and
+only pairs within the bound go on to the comparison of full sets.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ _SHIFTS = _random.integers(0, 1 << 32, _PERMUTATIONS, dtype=np.uint32)
 _BAND_SEEDS = _random.integers(0, 1 << 63, BANDS, dtype=np.uint64)
 #: Of the signature's lowest bits, two documents at the similarity 0.8 share 126 on average, and under this many once in 100,000 cases.
 _SHARED_BITS = 108
+#: Bits that tell for each remainder of the hashes whether an odd number of shingles has it, in words of 64.  Two sets differ in as many shingles at least as they do in these bits.
+_PARITY_WORDS = 16
+_BITS = [*(f"bits_{i}" for i in range(3)), *(f"parity_{i}" for i in range(_PARITY_WORDS))]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -74,37 +80,42 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, the size of its shingle set, a 128-bit fingerprint of the set, its band keys and 140 bits of its signature."""
+    """doc_id, the size of its shingle set, a 128-bit fingerprint of the set, its band keys, 140 bits of its signature and its parity bits."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             sizes, sums = np.zeros(n, dtype=np.int64), np.zeros((2, n), dtype=np.uint64)
             signatures = np.zeros((n, 2 * _PERMUTATIONS), dtype=np.uint32)
+            parity = np.zeros((n, 64 * _PARITY_WORDS), dtype=np.uint8)
             for i, shingles in enumerate(shingle_sets(batch.column(1), words)):
                 sizes[i] = len(shingles)
                 if len(shingles):
                     sums[:, i] = mix(shingles).sum(), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()
                     signatures[i] = signature(shingles)
+                    parity[i] = np.bincount((shingles % np.uint64(64 * _PARITY_WORDS)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1
             key = np.broadcast_to(_BAND_SEEDS, (n, BANDS))
             for i in range(BAND_VALUES):
                 key = mix(key + signatures.reshape(n, BANDS, BAND_VALUES)[:, :, i])
             ends = pa.array(np.arange(n + 1, dtype=np.int32) * BANDS)
-            bits = np.packbits(np.pad((signatures & 1).astype(np.uint8), ((0, 0), (0, 192 - 2 * _PERMUTATIONS))), axis=1).view(np.int64)
+            low = np.pad((signatures & 1).astype(np.uint8), ((0, 0), (0, 192 - 2 * _PERMUTATIONS)))
+            bits = np.packbits(np.concatenate((low, parity), axis=1), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), pa.ListArray.from_arrays(ends, pa.array(key.reshape(-1).view(np.int64))), *(pa.array(np.ascontiguousarray(b)) for b in bits.T)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits_0", "bits_1", "bits_2"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", *_BITS],
             )
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits_0 bigint, bits_1 bigint, bits_2 bigint")
+    return docs.mapInArrow(sign, f"doc_id {kind}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, " + ", ".join(f"{b} bigint" for b in _BITS))
 
 
 def _alike(x: str, y: str, percent: int) -> Column:
-    """Whether two nodes' set sizes and signature bits allow the similarity."""
+    """Whether two nodes' set sizes, signature bits and parity bits allow the similarity."""
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    differing = sum((F.bit_count(F.col(f"{x}.bits_{i}").bitwiseXOR(F.col(f"{y}.bits_{i}"))) for i in range(3)), F.lit(0))
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (differing <= 2 * _PERMUTATIONS - _SHARED_BITS)
+    differing = [F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in _BITS]
+    # With d shingles in one set alone, the similarity is (a + b - d) / (a + b + d).
+    within = (100 + percent) * sum(differing[3:], F.lit(0)) <= (100 - percent) * (a + b)
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & within & (sum(differing[:3], F.lit(0)) <= 2 * _PERMUTATIONS - _SHARED_BITS)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -148,22 +159,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.count("*").alias("rows"))
     first = materialize(first, "sets")
-    details = named.select("set_a", "set_b", F.col("doc_id").alias("node"), "n_shingles", "bits_0", "bits_1", "bits_2", "bands")
-    placed = details.join(first.drop("rows"), ["set_a", "set_b", "node"]).select("node", F.struct("node", "n_shingles", "bits_0", "bits_1", "bits_2").alias("x"), F.explode("bands").alias("key"))
-    # Two leaders for each bucket, so that one unlike its group doesn't divide it.
-    shared = placed.groupBy("key").agg(F.array(F.min("x"), F.max("x")).alias("leaders"), F.count("*").alias("n")).where("n > 1")
-    buckets = materialize(placed.join(shared, "key"), "buckets")
-    texts = materialize(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-
-    tested = buckets.select("node", "x", F.explode("leaders").alias("leader")).where((F.col("node") != F.col("leader.node")) & _alike("x", "leader", percent))
-    links = materialize(_confirmed(tested.select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct(), texts, words, percent), "links")
+    nodes = named.withColumnRenamed("doc_id", "node").join(first.drop("rows"), ["set_a", "set_b", "node"])
+    placed = nodes.select("node", F.explode("bands").alias("key"))
+    shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    placed = materialize(placed.join(shared, "key"), "placed")
+    met = placed.groupBy("node").agg(F.sum("n").alias("met"))
+    details = named.withColumnRenamed("doc_id", "node").join(met, "node").dropDuplicates(["node"]).select("node", F.struct("met", "node", "n_shingles", *_BITS).alias("x"))
+    placed = placed.join(details, "node")
+    buckets = materialize(placed.join(placed.groupBy("key").agg(F.max("x").alias("leader")), "key"), "buckets")
+    texts = materialize(docs.join(met.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "texts")
+
+    tested = buckets.where((F.col("node") != F.col("leader.node")) & _alike("x", "leader", percent))
+    links = materialize(_confirmed(tested.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), texts, words, percent), "links")
     components = connected_components(links)
 
-    # Where a bucket still holds several components, its pairs across them are compared.
-    grouped = buckets.where("n > 2").select("key", "node", "x").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    divided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = materialize(grouped.join(divided.select("key"), "key"), "apart")
-    across = apart.join(apart.select("key", F.col("component").alias("other"), F.col("x").alias("y")), "key").where("node > y.node AND component != other")
+    # Links between the components that meet in a bucket: one end at least is outside the leader's.
+    grouped = buckets.where("n > 2").select("key", "node", "x", F.col("leader.node").alias("leader")).join(components, "node", "left").join(components.toDF("leader", "main"), "leader", "left")
+    grouped = materialize(grouped.select("key", "node", "x", F.coalesce("component", "node").alias("component"), F.coalesce("main", "leader").alias("main")), "grouped")
+    others = grouped.select("key", F.col("component").alias("other"), F.col("x").alias("y"))
+    across = grouped.where("component != main").join(others, "key").where("component != other AND (other = main OR node > y.node)")
     across = across.where(_alike("x", "y", percent)).select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct()
     more = materialize(_confirmed(across, texts, words, percent), "links")
     if not more.isEmpty():
