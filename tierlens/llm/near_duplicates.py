@@ -112,7 +112,7 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
 def _alike(x: str, y: str, percent: int) -> Column:
     """Whether two nodes' set sizes, signature bits and parity bits allow the similarity."""
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    differing = [F.bit_count(F.col(f"{x}.{name}").bitwiseXOR(F.col(f"{y}.{name}"))) for name in _BITS]
+    differing = [F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(len(_BITS))]
     # With d shingles in one set alone, the similarity is (a + b - d) / (a + b + d).
     within = (100 + percent) * sum(differing[3:], F.lit(0)) <= (100 - percent) * (a + b)
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & within & (sum(differing[:3], F.lit(0)) <= 2 * _PERMUTATIONS - _SHARED_BITS)
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     placed = materialize(placed.join(shared, "key"), "placed")
     met = placed.groupBy("node").agg(F.sum("n").alias("met"))
-    details = named.withColumnRenamed("doc_id", "node").join(met, "node").dropDuplicates(["node"]).select("node", F.struct("met", "node", "n_shingles", *_BITS).alias("x"))
+    details = named.withColumnRenamed("doc_id", "node").join(met, "node").dropDuplicates(["node"]).select("node", F.struct("met", "node", "n_shingles", F.array(*_BITS).alias("bits")).alias("x"))
     placed = placed.join(details, "node")
     buckets = materialize(placed.join(placed.groupBy("key").agg(F.max("x").alias("leader")), "key"), "buckets")
     texts = materialize(docs.join(met.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "texts")
