@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["listings", "wards", "run_records", "run_centres", "run_scalers", "importances", "tier_assignments"]
+TABLES = ["listings", "sale_deeds", "wards", "run_records", "run_centres", "run_scalers", "importances", "tier_assignments"]
 
 
 def data_root() -> str:

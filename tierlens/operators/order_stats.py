@@ -1,10 +1,11 @@
 """Exact order statistics per group without sorting a whole group in one task.
 
-The rows are range-partitioned on (group, value), so a group holding a large
-share of the rows spreads over many partitions in value order.  Counting
-rows per (partition, group) gives each partition's rank offset within its
-group; the wanted rank then falls into one known partition, where a window
-over that partition's rows alone picks the value.
+Equal values are counted first, so a frequent value is one row.  The counts
+are range-partitioned on (group, value), so a group holding a large share of
+the rows spreads over many partitions in value order.  Adding up each
+partition's counts gives its rank offset within the group; the wanted rank
+then falls into one known partition, where a window over that partition's
+values alone picks it.
 """
 
 from __future__ import annotations
@@ -12,35 +13,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlens.operators.sizing import bounded_broadcast, materialize
+from tierlens.operators.sizing import materialize
 
 
-def value_at_rank(rows: DataFrame, group: str, value: str, rank: F.Column, partitions: int | None = None) -> DataFrame:
+def value_at_rank(rows: DataFrame, group: str | list[str], value: str, rank: F.Column) -> DataFrame:
     """Per group: the value at 1-based ``rank`` (an expression of ``n``) in ascending order.
 
-    ``rows`` holds ``group`` and ``value`` (no nulls in value).  Returns
-    ``group``, ``n`` and ``picked``.
+    ``rows`` holds the ``group`` columns and ``value`` (no nulls in any of
+    them).  Returns ``group``, ``n`` (rows), ``picked``, ``lowest`` and
+    ``highest``.
     """
-    spark = rows.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(
-        rows.select(group, value).repartitionByRange(parts, group, value).withColumn("_pid", F.spark_partition_id())
+    keys = [group] if isinstance(group, str) else list(group)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = materialize(counted.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id()), "ranged")
+    per_part = ranged.groupBy(*keys, "_pid").agg(F.sum("_rows").alias("_cnt"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    whole = Window.partitionBy(*keys)
+    targets = (
+        per_part.withColumn("_end", F.sum("_cnt").over(whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumns({"n": F.sum("_cnt").over(whole), "lowest": F.min("_low").over(whole), "highest": F.max("_high").over(whole)})
+        .withColumn("_local", rank - F.col("_end") + F.col("_cnt"))
+        .where("_local > 0 AND _local <= _cnt")
+        .select(*keys, "_pid", "n", "lowest", "highest", "_local")
     )
-    per_part = ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
-        per_part.withColumn("_end", F.sum("_cnt").over(w))
-        .withColumn("_start", F.col("_end") - F.col("_cnt"))
-        .withColumn("n", F.max("_end").over(Window.partitionBy(group)))
-        .withColumn("_want", rank)
-        .where((F.col("_want") > F.col("_start")) & (F.col("_want") <= F.col("_end")))
-        .select(group, "_pid", "n", (F.col("_want") - F.col("_start")).alias("_local"))
+    upto = Window.partitionBy(*keys, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.join(targets, [*keys, "_pid"])
+        .withColumn("_upto", F.sum("_rows").over(upto))
+        .where("_local <= _upto AND _local > _upto - _rows")
+        .select(*keys, "n", F.col(value).alias("picked"), "lowest", "highest")
     )
-    targets = bounded_broadcast(offsets)
-    picked = (
-        ranged.join(targets, [group, "_pid"])
-        .withColumn("_r", F.row_number().over(Window.partitionBy(group, "_pid").orderBy(value)))
-        .where(F.col("_r") == F.col("_local"))
-        .select(group, "n", F.col(value).alias("picked"))
-    )
-    return picked

@@ -34,11 +34,12 @@ FROM listings
 """
 
 
-def read_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_properties(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The usable listings rows, all columns unchanged; fails naming a missing required column.
 
-    Rows that fail the check are the ones ``quarantine_listings`` writes out.
+    Rows that fail the check are written by ``quarantine_listings``.
     """
+    quarantine_listings(spark, data_dir, quarantine_dir)
     return usable_rows(read_listings(spark, data_dir)).select(*LISTING_COLUMNS)
 
 

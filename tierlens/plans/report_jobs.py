@@ -108,10 +108,9 @@ def tier_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     vals = seg.where(F.col("Cluster_Label").isNotNull()).select(
         "Cluster_Label", nan_to_null("Price_per_SqFt").alias("psf")
     ).where(F.col("psf").isNotNull())
-    ranges = vals.groupBy("Cluster_Label").agg(F.min("psf").alias("min_psf"), F.max("psf").alias("max_psf"))
-    median = order_stats.value_at_rank(vals, "Cluster_Label", "psf", F.ceil(F.col("n") / F.lit(2)))
-    return ranges.join(median, "Cluster_Label").select(
-        "Cluster_Label", F.col("n").cast("long").alias("n"), "min_psf", F.col("picked").alias("median_psf"), "max_psf"
+    picked = order_stats.value_at_rank(vals, "Cluster_Label", "psf", F.ceil(F.col("n") / F.lit(2)))
+    return picked.select(
+        "Cluster_Label", "n", F.col("lowest").alias("min_psf"), F.col("picked").alias("median_psf"), F.col("highest").alias("max_psf")
     )
 
 
