@@ -165,10 +165,57 @@ def test_text_rules_match_plain_counts(docs, empty, rows):
     assert perplexity.judge_texts(empty).count() == 0
 
 
-def test_smoothed_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.02, perplexity.KINDS**4)
-    p = np.exp(perplexity.log_probabilities(counts)).reshape(-1, perplexity.KINDS)
-    assert np.allclose(p.sum(axis=1), 1)
+def _kneser_ney(texts, known):
+    """P(last word | two before) from the word lists `texts`, as a function of the three words; `known` are the language's words."""
+    levels = [Counter(g for t in texts for g in zip([0, 0, *t], [0, *t], t))]
+    for _ in range(2):
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    off, total, free = [], [], []
+    for c in levels:
+        t = [sum(n == i for n in c.values()) for i in range(1, 5)]
+        y = t[0] / max(1, t[0] + 2 * t[1])
+        off.append([0, *(min(i, max(0.1, i - (i + 1) * y * t[i] / max(1, t[i - 1]))) for i in (1, 2, 3))])
+        total.append(Counter())
+        free.append(Counter())
+        for g, n in c.items():
+            total[-1][g[:-1]] += n
+            free[-1][g[:-1]] += off[-1][min(n, 3)]
+
+    def p(g, i=0):
+        shorter = p(g[1:], i + 1) if i < 2 else 1 / (len(known) + 1)
+        n, context = levels[i][g], g[:-1]
+        return (n - off[i][min(n, 3)] + free[i][context] * shorter) / total[i][context] if total[i][context] else shorter
+
+    return p
+
+
+def test_smoothed_probabilities_sum_to_one_and_match_plain_ones(spark):
+    r = random.Random(2)
+    table = spark.createDataFrame([(i, _sentence(r, r.randrange(1, 90)), "en") for i in range(40)], "doc_id int, text string, lang string")
+    words = {x.doc_id: (x.half, x.text.split()) for x in table.select("*", F.xxhash64("text", "lang").bitwiseAND(F.lit(1)).alias("half")).collect()}
+    known = {w for _, t in words.values() for w in t}
+    p = [_kneser_ney([t for h, t in words.values() if h != half], known) for half in (0, 1)]
+    for context in ([0, 0], words[0][1][:2], ["never", "seen"]):
+        assert sum(p[0]((*context, w)) for w in [*known, "unknown"]) == pytest.approx(1)
+    for x in perplexity.judge_texts(table).collect():
+        half, t = words[x.doc_id]
+        assert x.log_perplexity == pytest.approx(-np.mean([np.log(p[half](g)) for g in zip([0, 0, *t], [0, *t], t)]))
+
+
+def test_usual_words_in_senseless_order_are_rejected(spark):
+    """In the texts made up here, each word is followed by one of three; all begin and end alike, so only whole words show it."""
+    r = random.Random(3)
+    words = ["res" + "".join(r.choices("aeioulnrst", k=5)) + "ing" for _ in range(300)]
+    texts = []
+    for _ in range(300):
+        at = [r.randrange(300)]
+        while len(at) < 120:
+            at.append((at[-1] * 7 + r.randrange(3)) % 300)
+        texts.append([words[i] for i in at])
+    texts += [r.sample(t, len(t)) for t in texts[:10]]
+    table = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    kept = {x.doc_id: x.kept for x in perplexity.judge_texts(table).collect()}
+    assert not any(kept[i] for i in range(300, 310)) and sum(kept[i] for i in range(300)) >= 290
 
 
 def test_mix_fills_each_target(docs, empty):
