@@ -242,6 +242,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[5:8] == [None, "", "plain 12 text"] and "a.b@c.org" not in got[8]
 
 
+def test_secrets_are_found_however_their_names_are_written(spark):
+    """The secrets are made up for the test."""
+    texts = ['TOKEN = "9A8B7C6D5E4F"', "Password=made-up-word", "API_KEY: 9A8B7C6D5E4F", "token=9A8B7C6D5E4F"]
+    got = [r.text for r in personal_data.pseudonymize(spark.createDataFrame([(t,) for t in texts], "text string"), "k").collect()]
+    for text, name, new in zip(texts, ['TOKEN = "', "Password=", "API_KEY: ", "token="], got):
+        assert re.fullmatch(re.escape(name) + "[0-9a-f]{16}" + '"' * text.count('"', len(name)), new)
+    assert got[0][9:25] == got[2][9:] == got[3][6:]
+
+
 def test_number_permutations_are_one_to_one(spark):
     n = spark.range(1000).select(personal_data.permuted_number(F.col("id"), 1000, "k", "x").alias("a"), personal_data.permuted_digits(F.format_string("%03d", "id"), "k", "x").alias("b")).collect()
     assert {r.a for r in n} == set(range(1000)) and len({r.b for r in n}) == 1000
