@@ -137,6 +137,17 @@ def test_changed_copies_of_one_text_match_all_pairs(spark):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == _groups(rows, 2, 80)
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    """Pairs of texts with four and five shingles, four of them common."""
+    r = random.Random(7)
+    rows = []
+    for i in range(0, 6000, 2):
+        words = [f"w{r.randrange(10**9)}" for _ in range(6)]
+        rows += [(i, " ".join(words[:5])), (i + 1, " ".join(words))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=2).collect()
+    assert [x.doc_id for x in found if x.component_id != x.doc_id // 2 * 2] == []
+
+
 def test_one_document_of_each_group_stays(docs, rows):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -37,11 +37,9 @@ _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 1 << 31, _PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, _PERMUTATIONS, dtype=np.uint32)
 _BAND_SEEDS = _random.integers(0, 1 << 63, BANDS, dtype=np.uint64)
-#: Of the signature's lowest bits, two documents at the similarity 0.8 share 126 on average, and under this many once in 100,000 cases.
-_SHARED_BITS = 108
 #: Bits that tell for each remainder of the hashes whether an odd number of shingles has it, in words of 64.  Two sets differ in as many shingles at least as they do in these bits.
 _PARITY_WORDS = 16
-_BITS = [*(f"bits_{i}" for i in range(3)), *(f"parity_{i}" for i in range(_PARITY_WORDS))]
+_BITS = [f"parity_{i}" for i in range(_PARITY_WORDS)]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -80,7 +78,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, the size of its shingle set, a 128-bit fingerprint of the set, its band keys, 140 bits of its signature and its parity bits."""
+    """doc_id, the size of its shingle set, a 128-bit fingerprint of the set, its band keys and its parity bits."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,8 +96,7 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
             for i in range(BAND_VALUES):
                 key = mix(key + signatures.reshape(n, BANDS, BAND_VALUES)[:, :, i])
             ends = pa.array(np.arange(n + 1, dtype=np.int32) * BANDS)
-            low = np.pad((signatures & 1).astype(np.uint8), ((0, 0), (0, 192 - 2 * _PERMUTATIONS)))
-            bits = np.packbits(np.concatenate((low, parity), axis=1), axis=1).view(np.int64)
+            bits = np.packbits(parity, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), pa.ListArray.from_arrays(ends, pa.array(key.reshape(-1).view(np.int64))), *(pa.array(np.ascontiguousarray(b)) for b in bits.T)],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "bands", *_BITS],
@@ -110,12 +107,12 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _alike(x: str, y: str, percent: int) -> Column:
-    """Whether two nodes' set sizes, signature bits and parity bits allow the similarity."""
+    """Whether two nodes' set sizes and parity bits allow the similarity; never false for a pair that reaches it."""
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     differing = [F.bit_count(F.col(f"{x}.bits")[i].bitwiseXOR(F.col(f"{y}.bits")[i])) for i in range(len(_BITS))]
     # With d shingles in one set alone, the similarity is (a + b - d) / (a + b + d).
-    within = (100 + percent) * sum(differing[3:], F.lit(0)) <= (100 - percent) * (a + b)
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & within & (sum(differing[:3], F.lit(0)) <= 2 * _PERMUTATIONS - _SHARED_BITS)
+    within = (100 + percent) * sum(differing, F.lit(0)) <= (100 - percent) * (a + b)
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & within
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
