@@ -287,7 +287,14 @@ def test_url_rules_and_templates(spark):
     assert [got[i].rule for i in range(9)] == ["org/", "example.org/es/", "example.org/en/1", "com/de/", "com/fr/", None, None, None, None]
     assert (got[1].host, got[1].path, got[5].host, got[6].path) == ("b.example.org", "/es/1", "", "")
     assert [got[i].verdict for i in (0, 1, 5, 6, 7)] == ["allow", "block", "allow", "allow", "allow"]
-    assert got[len(urls) - 1].verdict == "block"
+    assert got[len(urls) - 1].verdict == "allow"
+
+
+def test_templates_are_judged_by_their_own_labelled_pages(spark):
+    urls = [f"http://a.com/story/{i}" for i in range(100, 260)] + [f"http://a.com/{s}/{i}" for s in ("about", "help") for i in range(30)]
+    got = url_filters.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), (("block", "a.com/story/1"),)).collect()
+    assert {r.path.split("/")[1]: r.verdict for r in got if r.rule is None} == {"story": "block", "about": "allow", "help": "allow"}
+    assert len({r.verdict for r in got if r.path.startswith("/story/")}) == 1
 
 
 def test_grades_on_held_out_texts(spark):

@@ -4,9 +4,10 @@ Rules name hosts and path beginnings.  The pages that they decide are the
 labelled examples for the rest.  Each host's paths form a tree of segments.
 Level by level, segments that hardly repeat (numbers, titles) become a
 wildcard, and so do those whose share of blocked pages doesn't differ
-significantly from that of their siblings.  What remains are a few path
-templates for each host.  One is rejected if the blocked share of its
-labelled pages, smoothed towards its host's, is above a half.
+significantly from that of their siblings.  A segment without labelled pages
+can't be compared, and stays apart.  What remains are a few path templates for
+each host.  One is rejected if the smoothed blocked share of its own labelled
+pages is above a half; without any it is allowed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ LEVELS = 6
 SIBLINGS, PAGES_EACH = 10, 20
 #: Standard errors from which a segment differs from its siblings.
 DIFFERENT = 3.0
-#: Pages that the smoothing counts for, and the blocked share of a host without labels.
+#: Pages that the smoothing counts for, and the blocked share that it starts from.
 SMOOTHING, USUAL_SHARE = 4.0, 0.25
 
 ALLOW_AND_BLOCK = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -65,14 +66,12 @@ def path_templates(paths: DataFrame) -> DataFrame:
         share = F.col("all_blocked") / F.col("all_labelled")
         error = F.sqrt(share * (1 - share) * (1 / F.col("labelled") + 1 / others))
         apart = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / others)
-        different = F.when((F.col("labelled") > 0) & (others > 0), apart > DIFFERENT * error).otherwise(False)
+        different = F.when((F.col("labelled") > 0) & (others > 0), apart > DIFFERENT * error).otherwise(True)
         named = children.join(parents, ["host", "template"]).select("host", "template", "segment", F.when(~variable & different, F.col("segment")).otherwise("*").alias("name"))
         tree = here.join(named, ["host", "template", "segment"], "left")
         tree = materialize(tree.withColumn("template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "name"), F.lit("")))).drop("segment", "name"), "paths")
-    smooth = lambda blocked, labelled, towards: (blocked + SMOOTHING * towards) / (labelled + SMOOTHING)
-    templates = tree.groupBy("host", "template").agg(*sums)
-    hosts = templates.groupBy("host").agg(smooth(F.sum("blocked"), F.sum("labelled"), USUAL_SHARE).alias("host_share"))
-    shares = templates.join(hosts, "host").select("host", "template", smooth(F.col("blocked"), F.col("labelled"), F.col("host_share")).alias("blocked_share"))
+    share = (F.sum("blocked") + SMOOTHING * USUAL_SHARE) / (F.sum("labelled") + SMOOTHING)
+    shares = tree.groupBy("host", "template").agg(share.alias("blocked_share"))
     return tree.select("host", "path", "template").join(shares, ["host", "template"])
 
 
