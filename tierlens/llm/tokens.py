@@ -73,11 +73,17 @@ class PieceEncoder:
             cls._made[tokenizer_json] = cls(tokenizer_json)
         return cls._made[tokenizer_json]
 
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _piece_starts(data, offsets)
+
+    def _ids(self, pieces: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts in `data`, one after the other, and the number of ids of each text."""
         if not len(data):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets) - 1, dtype=np.int64)
-        starts = _piece_starts(data, offsets)
+        starts = self._starts(data, offsets)
         ends = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
@@ -85,8 +91,8 @@ class PieceEncoder:
         if len(known) > REMEMBERED_PIECES:
             known.clear()
         new = [p for p in distinct if p not in known]
-        for piece, encoding in zip(new, self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-            known[piece] = np.array(encoding.ids, dtype=np.uint32).tobytes()
+        for piece, ids in zip(new, self._ids([p.decode() for p in new])):
+            known[piece] = np.array(ids, dtype=np.uint32).tobytes()
         found = [known[p] for p in distinct]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         flat = np.frombuffer(b"".join(found), dtype=np.uint32)
