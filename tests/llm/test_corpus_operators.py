@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -253,6 +254,28 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[5:8] == [None, "", "plain 12 text"] and "a.b@c.org" not in got[8]
 
 
+def test_checked_numbers_stay_valid_and_others_stay_as_they_are(spark):
+    """The account and card numbers are published examples of their formats."""
+    texts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "DE88 3704 0044 0532 0130 00", "4111 1111 1111 1112", "999.1.1.1", "2023-02-30", "a-x.y+z@mail.example.co.uk, b"]
+    got = [r.text for r in personal_data.pseudonymize(spark.createDataFrame([(t, 1) for t in texts], "text string, `a.b` int"), "k").collect()]
+    for old, new in zip(texts[:3], got):
+        plain = new.replace(" ", "")
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert got[0].replace(" ", "") == got[1]
+    assert got[3:7] == texts[3:7]
+    assert re.fullmatch(r"user-\w{12}@example.com, b", got[7])
+
+
+def test_monotonous_texts_take_no_long_search(spark):
+    texts = ["a@" + "b." * 500_000, "a-" * 500_000, "-" * 1_000_000, " " * 1_000_000 + "x", "1." * 500_000, "a@b." * 250_000]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    start = time.monotonic()
+    assert personal_data.pseudonymize(docs, "k").where(F.length("text") > 0).count() == len(texts)
+    assert [r.n for r in docs.select(mixing.word_count(F.col("text")).alias("n")).collect()] == [1] * 6
+    assert time.monotonic() - start < 60
+
+
 def test_secrets_are_found_however_their_names_are_written(spark):
     """The secrets are made up for the test."""
     texts = ['TOKEN = "9A8B7C6D5E4F"', "Password=made-up-word", "API_KEY: 9A8B7C6D5E4F", "token=9A8B7C6D5E4F"]

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from tierlens.operators.sizing import materialize
 from tierlens.sources.tables import load
 
-BLANKS = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]++"
 #: Documents of a source whose places are summed up in one task, on average.
 BUCKET_ROWS = 1_000
 
 
 def word_count(text: Column) -> Column:
     """Number of words, which the six ASCII blanks part; 0 for null."""
-    trimmed = F.regexp_replace(text, rf"^{BLANKS}|{BLANKS}\z", "")
-    return F.coalesce(F.when(F.length(trimmed) == 0, 0).otherwise(F.size(F.split(trimmed, BLANKS))), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
 def mix_targets(sizes: DataFrame, weights: tuple[int, ...], percent: int, most_times: int) -> DataFrame:

@@ -4,8 +4,9 @@ Phone numbers, card numbers, account numbers, social security numbers, IP
 addresses and dates are permuted by a keyed Feistel network within the values
 of their own format, e-mail names and secrets are replaced by keyed ones.
 Equal values, however they are written, get equal pseudonyms in every
-document, so texts stay linked; a permuted card number still passes its
-check, and a permuted date is a date.
+document, so texts stay linked; a permuted card or account number still passes
+its check, and a permuted date is a date.  Numbers that fail the check of
+their format, and impossible dates, are other numbers and stay as they are.
 
 All of it is built from SQL functions.  A text is split at the values found,
 and put together again with their pseudonyms.
@@ -13,6 +14,8 @@ and put together again with their pseudonyms.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ from tierlens.sources.tables import load
 
 ROUNDS = 8
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: It begins where its run of characters begins, and repeats no group, so that long runs take no long search.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?=[A-Za-z0-9])[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 CLOUD_KEY = r"A(?:KIA|SIA)[A-Z0-9]{16}"
 SECRET = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_/+-]{8,}"
@@ -94,6 +98,23 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), lambda d, i: value(d.cast("int"), i)), F.lit(0), lambda a, x: a + F.coalesce(x, F.lit(0)))
 
 
+def _account_remainder(account: Column) -> Column:
+    """What an international account number, without blanks, leaves when divided by 97: 1 if its check digits are right."""
+    moved = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4))
+    number = lambda c: F.conv(c, 36, 10).cast("int")
+    step = lambda rest, c: F.when(c == "", rest).otherwise((rest * F.when(number(c) > 9, 100).otherwise(10) + number(c)) % 97)
+    return F.aggregate(F.split(moved, ""), F.lit(0), step)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Another account number of the same country, layout and letters, with right check digits."""
+    plain = F.regexp_replace(value, " ", "")
+    body = permuted_digits(F.regexp_replace(F.substr(plain, F.lit(5)), r"\D", ""), key, "account")
+    unchecked = _with_digits(plain, F.concat(F.lit("00"), body))
+    check = F.lpad((98 - _account_remainder(unchecked)).cast("string"), 2, "0")
+    return F.when(_account_remainder(plain) == 1, _with_digits(value, F.concat(check, body))).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that FOUND has found, in the value's own format."""
     digits = F.regexp_replace(value, r"\D", "")
@@ -102,30 +123,29 @@ def pseudonym(value: Column, key: str) -> Column:
 
     body = permuted_digits(F.substr(digits, F.lit(1), size - 1), key, "card")
     check = F.pmod(-_luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    card = F.when(_luhn(digits) % 10 == 0, _with_digits(value, F.concat(body, check))).otherwise(plain)
+    card = F.when(_luhn(digits) % 10 == 0, _with_digits(value, F.concat(body, check))).otherwise(value)
 
     iso = value.rlike(r"^\d{4}-")
     written = F.when(iso, value).otherwise(F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2)))
     day = F.try_to_date(written, "yyyy-MM-dd")
     days = 73_049  # from 1900-01-01 to 2099-12-31
     moved = F.date_add(F.lit("1900-01-01").cast("date"), permuted_number(F.datediff(day, F.lit("1900-01-01").cast("date")), days, key, "date").cast("int"))
-    date = F.when(day.isNull(), plain).when(iso, F.date_format(moved, "yyyy-MM-dd")).otherwise(_with_digits(value, F.date_format(moved, "ddMMyyyy")))
+    date = F.when(day.isNull(), value).when(iso, F.date_format(moved, "yyyy-MM-dd")).otherwise(_with_digits(value, F.date_format(moved, "ddMMyyyy")))
 
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda a, o: a * 256 + o)
     other = permuted_number(number, 1 << 32, key, "address")
-    address = F.when(F.exists(octets, lambda o: o > 255), plain).otherwise(F.concat_ws(".", *(F.shiftright(other, 8 * i).bitwiseAND(255).cast("string") for i in (3, 2, 1, 0))))
+    address = F.when(F.exists(octets, lambda o: o > 255), value).otherwise(F.concat_ws(".", *(F.shiftright(other, 8 * i).bitwiseAND(255).cast("string") for i in (3, 2, 1, 0))))
 
     mark = lambda text, kind, n: F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), text, F.lit(key)), 256), 1, n)
     email = F.concat(F.lit("user-"), mark(F.lower(value), "email", 12), F.lit("@example.com"))
     secret_name = F.regexp_extract(value, r"^(\w+\s*[=:]\s*[\"']?)", 1)
     secret = F.concat(secret_name, mark(F.substr(value, F.length(secret_name) + 1), "secret", 16))
-    account_text = F.regexp_replace(value, " ", "")
     return (
         F.when(value.contains("@"), email)
         .when(value.rlike(rf"^{SECRET}$"), secret)
         .when(value.rlike(rf"^{CLOUD_KEY}$"), F.concat(F.substring(value, 1, 4), F.upper(mark(value, "key", 16))))
-        .when(value.rlike(r"^[A-Z]{2}\d{2}"), F.concat(F.substring(value, 1, 2), F.lit("00"), F.upper(mark(account_text, "account", 16))))
+        .when(value.rlike(r"^[A-Z]{2}\d{2}"), _account(value, key))
         .when(value.rlike(rf"^{ADDRESS}$"), address)
         .when(value.rlike(rf"^(?:{DATE})$"), date)
         .when(value.rlike(r"^\d") & (size >= 13), card)
@@ -146,12 +166,20 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     The key decides the pseudonyms: keep it secret, and the same for texts
     that are to stay linked.  Null and empty texts stay as they are.
     """
-    return docs.select(*(pseudonymized(F.col(c), key).alias(c) if c == text else F.col(c) for c in docs.columns))
+    return docs.select(*(pseudonymized(F.col(f"`{c}`"), key).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key that the session names in spark.tierlens.pseudonymKey; a session without one gets pseudonyms that anybody can retrace."""
-    return spark.conf.get("spark.tierlens.pseudonymKey", "no secret")
+    """The key that the session names in spark.tierlens.pseudonymKey.
+
+    A session without one gets a random key, which it keeps until it ends:
+    nobody can retrace the pseudonyms, and later sessions' texts aren't linked
+    with them.
+    """
+    name = "spark.tierlens.pseudonymKey"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
