@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlens.functions.numeric import is_finite_value
 from tierlens.functions.text import FOLDED_WARD_SQL, folded
+from tierlens.operators import comparables
 from tierlens.operators.order_stats import value_at_rank
 from tierlens.sources.tables import load
 
@@ -54,3 +55,30 @@ r AS (SELECT *, row_number() OVER (PARTITION BY Ward, quarter_start ORDER BY psf
 m AS (SELECT Ward, quarter_start, sales, psf AS median_psf FROM r WHERE rk = ceil(sales / 2))
 SELECT m.Ward, m.quarter_start, m.sales::BIGINT AS sales, m.median_psf, m.median_psf / b.median_psf AS ratio_to_previous
 FROM m LEFT JOIN m b ON b.Ward = m.Ward AND b.quarter_start = m.quarter_start - INTERVAL 3 MONTH"""
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market evidence for each listing's price: up to five latest earlier sales of similar-sized homes in its ward."""
+    area = F.col("Carpet_Area_SqFt")
+    listed = load(spark, data_dir, "listings").where(F.col("Ward").isNotNull() & F.col("listed_at").isNotNull() & is_finite_value("Carpet_Area_SqFt") & (area > 0))
+    sold = real_sales(load(spark, data_dir, "sale_deeds")).where("Ward IS NOT NULL")
+    found = comparables.comparable_sales(
+        listed.select("Property_ID", "listed_at", folded(F.col("Ward")).alias("ward"), area.alias("area")),
+        sold.select("sale_id", F.col("Property_ID").alias("sold_property"), "sold_at", folded(F.col("Ward")).alias("ward"), area.alias("area"), (F.col("Sold_Price_INR") / area).alias("price")),
+    )
+    return found.withColumnRenamed("price", "sold_price_per_sqft")
+
+
+COMPARABLE_SALES_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS r, Property_ID, listed_at, Carpet_Area_SqFt AS area, {FOLDED_WARD_SQL} AS ward
+           FROM listings
+           WHERE Ward IS NOT NULL AND listed_at IS NOT NULL AND isfinite(Carpet_Area_SqFt) AND Carpet_Area_SqFt > 0),
+s AS (SELECT sale_id, Property_ID, sold_at, Carpet_Area_SqFt AS area, Sold_Price_INR AS price, {FOLDED_WARD_SQL} AS ward
+      FROM sale_deeds
+      WHERE Ward IS NOT NULL AND isfinite(Carpet_Area_SqFt) AND Carpet_Area_SqFt > 0
+        AND isfinite(Sold_Price_INR) AND Sold_Price_INR > {NOMINAL_PRICE}),
+c AS (SELECT l.r, l.Property_ID, l.listed_at, s.sale_id, s.sold_at, s.price / s.area AS sold_price_per_sqft,
+             row_number() OVER (PARTITION BY l.r ORDER BY s.sold_at DESC, s.sale_id DESC) AS rank
+      FROM l JOIN s ON l.ward = s.ward AND s.sold_at < l.listed_at AND 5 * abs(s.area - l.area) <= l.area
+                   AND (l.Property_ID = s.Property_ID) IS NOT TRUE)
+SELECT Property_ID, listed_at, rank::INT AS rank, sale_id, sold_at, sold_price_per_sqft FROM c WHERE rank <= 5"""
