@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tierlens.functions.numeric import is_finite_value
 from tierlens.functions.text import FOLDED_WARD_SQL, folded
-from tierlens.operators import comparables
+from tierlens.operators import comparables, price_index, time_on_market
 from tierlens.operators.order_stats import value_at_rank
+from tierlens.operators.tiers import current_tiers
+from tierlens.plans.tier_jobs import CURRENT_TIER_PER_PROPERTY_SQL
 from tierlens.sources.tables import load
 
 #: Deeds up to this price in rupees are nominal (gifts, transfers within a family).
@@ -82,3 +84,39 @@ c AS (SELECT l.r, l.Property_ID, l.listed_at, s.sale_id, s.sold_at, s.price / s.
       FROM l JOIN s ON l.ward = s.ward AND s.sold_at < l.listed_at AND 5 * abs(s.area - l.area) <= l.area
                    AND (l.Property_ID = s.Property_ID) IS NOT TRUE)
 SELECT Property_ID, listed_at, rank::INT AS rank, sale_id, sold_at, sold_price_per_sqft FROM c WHERE rank <= 5"""
+
+
+def home_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarterly price index of each ward, and of the market (Ward "All"), from homes sold more than once."""
+    priced = is_finite_value("Sold_Price_INR") & (F.col("Sold_Price_INR") > NOMINAL_PRICE)
+    sales = load(spark, data_dir, "sale_deeds").where(F.col("Property_ID").isNotNull() & F.col("Ward").isNotNull() & priced)
+    columns = F.col("Property_ID").alias("property"), "sale_id", "sold_at", folded(F.col("Ward")).alias("ward"), F.col("Sold_Price_INR").alias("price")
+    return price_index.price_index(price_index.sale_pairs(sales.select(*columns)))
+
+
+def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current tier: for how long what share of the homes stays unsold."""
+    listings, deeds = load(spark, data_dir, "listings"), load(spark, data_dir, "sale_deeds")
+    micros = lambda name: F.unix_micros(F.col(name).cast("timestamp_ltz"))
+    end = listings.select(micros("listed_at").alias("t")).unionAll(deeds.select(micros("sold_at"))).agg(F.max("t")).first()[0]
+    current = current_tiers(load(spark, data_dir, "tier_assignments"), load(spark, data_dir, "run_records"))
+    first = listings.where("Property_ID IS NOT NULL AND listed_at IS NOT NULL").groupBy("Property_ID").agg(F.min(micros("listed_at")).alias("listed"))
+    homes = first.join(current.where("Cluster_Label IS NOT NULL").select("Property_ID", "Cluster_Label"), "Property_ID")
+    priced = is_finite_value("Sold_Price_INR") & (F.col("Sold_Price_INR") > NOMINAL_PRICE)
+    sales = deeds.where(F.col("Property_ID").isNotNull() & priced).select("Property_ID", micros("sold_at").alias("sold"))
+    return time_on_market.unsold_shares(time_on_market.durations(homes, sales, end or 0), "Cluster_Label")
+
+
+TIME_TO_SALE_SQL = f"""
+WITH c AS ({CURRENT_TIER_PER_PROPERTY_SQL}),
+f AS (SELECT Property_ID, min(listed_at) AS listed FROM listings WHERE Property_ID IS NOT NULL AND listed_at IS NOT NULL GROUP BY 1),
+w AS (SELECT greatest((SELECT max(listed_at) FROM listings), (SELECT max(sold_at) FROM sale_deeds)) AS last),
+h AS (SELECT f.Property_ID, c.Cluster_Label, f.listed,
+             (SELECT min(d.sold_at) FROM sale_deeds d WHERE d.Property_ID = f.Property_ID AND d.sold_at > f.listed
+                AND isfinite(d.Sold_Price_INR) AND d.Sold_Price_INR > {NOMINAL_PRICE}) AS sold
+      FROM f JOIN c USING (Property_ID) WHERE c.Cluster_Label IS NOT NULL),
+d AS (SELECT Cluster_Label, sold, ((epoch_us(coalesce(sold, last)) - epoch_us(listed)) // 86400000000)::INT AS days FROM h, w),
+r AS (SELECT Cluster_Label, days, count(*) AS n, count(sold) AS sold FROM d GROUP BY ALL),
+a AS (SELECT *, sum(n) OVER (PARTITION BY Cluster_Label ORDER BY days DESC)::BIGINT AS at_risk FROM r)
+SELECT Cluster_Label, days, at_risk, sold, product(1 - sold / at_risk) OVER (PARTITION BY Cluster_Label ORDER BY days) AS unsold_share
+FROM a WHERE sold > 0"""
