@@ -70,7 +70,8 @@ class MarkerFolder:
             raise FileExistsError(name)
 
 
-def _latest_commit(fs: MarkerFolder) -> tuple[int, dict | None]:
+def latest_commit(fs: MarkerFolder) -> tuple[int, dict | None]:
+    """Number and content of the latest commit marker (0 and None before the first)."""
     commits = sorted(n for n in fs.names() if n.startswith("_commit-") and n.endswith(".json"))
     if not commits:
         return 0, None
@@ -81,7 +82,7 @@ def _latest_commit(fs: MarkerFolder) -> tuple[int, dict | None]:
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest committed snapshot (empty, typed, before the first merge)."""
     fs = MarkerFolder(spark, table_dir)
-    _, commit = _latest_commit(fs)
+    _, commit = latest_commit(fs)
     if commit is None:
         return spark.createDataFrame([], CURRENT_SCHEMA)
     return spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_dir.rstrip('/')}/{commit['snapshot']}")
@@ -94,7 +95,7 @@ def merge_run(spark: SparkSession, table_dir: str, run_rows: DataFrame, run_id:
     """
     fs = MarkerFolder(spark, table_dir)
     fs.ensure_root()
-    version, commit = _latest_commit(fs)
+    version, commit = latest_commit(fs)
     merged_runs = list(commit["runs"]) if commit else []
     if run_id in merged_runs:
         return read_current(spark, table_dir)

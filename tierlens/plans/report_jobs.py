@@ -67,14 +67,14 @@ def segment_summary(spark: SparkSession, data_dir: str, selection: str = ALL) ->
     return reports.segment_summary(segmented_listings(spark, data_dir), selection)
 
 
-_SUMMARY_COLS = f"""count(Property_ID)::BIGINT AS Count,
+SUMMARY_COLUMNS_SQL = f"""count(Property_ID)::BIGINT AS Count,
        {_r2(_m('Sale_Price_INR') + ' / 1e7')} AS Avg_Price_Cr,
        round_even({_m('Price_per_SqFt')}, 0)::BIGINT AS Avg_PSF,
        round_even({_m('Carpet_Area_SqFt')}, 0)::BIGINT AS Avg_Area,
        {_r2(_m('Investment_Yield_Pct'))} AS Avg_Yield, {_r2(_m('Distance_to_Metro_km'))} AS Avg_Metro_km"""
 
 SEGMENT_SUMMARY_SQL = f"""WITH {SEGMENTED_CTE}
-SELECT Cluster_Label, {_SUMMARY_COLS}
+SELECT Cluster_Label, {SUMMARY_COLUMNS_SQL}
 FROM s WHERE Cluster_Label IS NOT NULL GROUP BY Cluster_Label"""
 
 
@@ -84,7 +84,7 @@ def segment_report_all_selections(spark: SparkSession, data_dir: str) -> DataFra
 
 
 SEGMENT_REPORT_ALL_SELECTIONS_SQL = f"""WITH {SEGMENTED_CTE},
-g AS (SELECT Cluster_Label, {_SUMMARY_COLS} FROM s WHERE Cluster_Label IS NOT NULL GROUP BY Cluster_Label),
+g AS (SELECT Cluster_Label, {SUMMARY_COLUMNS_SQL} FROM s WHERE Cluster_Label IS NOT NULL GROUP BY Cluster_Label),
 sel AS (SELECT unnest(['All', 'Value', 'Premium', 'Luxury']) AS selection)
 SELECT sel.selection, g.* FROM sel JOIN g ON sel.selection = 'All' OR sel.selection = g.Cluster_Label"""
 

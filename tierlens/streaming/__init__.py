@@ -2,6 +2,6 @@
 
 Every job keeps a checkpoint folder.  Appending sinks are Spark's file sink
 (exactly-once through its commit log); running aggregates are written with
-``foreachBatch`` as a whole-table overwrite per micro-batch, so replaying a
-batch after a failure rewrites the same result.
+``foreachBatch`` as a new version of the whole result, so readers always find
+a complete one and replaying a batch after a failure gives the same again.
 """

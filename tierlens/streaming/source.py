@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlens.operators import versions
 from tierlens.operators.current_table import MarkerFolder
 from tierlens.operators.sizing import scratch_path
 
@@ -37,10 +38,10 @@ def fixed_run(spark: SparkSession, checkpoint: str, run_id: int) -> int:
     return int(folder.read_text("run_id"))
 
 
-def overwrite_each_batch(path: str):
-    """A ``foreachBatch`` function that replaces ``path`` with the batch's full result."""
+def publish_each_batch(folder: str):
+    """A ``foreachBatch`` function that makes the batch's full result the current one of ``folder`` (see ``versions``)."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        versions.publish(batch.sparkSession, folder, batch.write.parquet, batch=epoch_id)
 
     return write

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.operators import tiers
+from tierlens.operators import tiers, versions
 from tierlens.sources.tables import load
-from tierlens.streaming.source import job_dirs, listings_stream, overwrite_each_batch
+from tierlens.streaming.source import job_dirs, listings_stream, publish_each_batch
 
 
 def start_ward_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, available_now: bool = True):
@@ -25,7 +25,7 @@ def start_ward_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
         .agg(F.count(F.lit(1)).alias("Count"))
     )
     checkpoint, output = job_dirs(spark, "stream-wards", work_dir)
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(overwrite_each_batch(output))
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish_each_batch(output))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(), output
 
@@ -34,4 +34,4 @@ def stream_ward_distribution(spark: SparkSession, data_dir: str, work_dir: str |
     """Run the ward-count stream over everything that has arrived and return the counts."""
     query, output = start_ward_stream(spark, data_dir, work_dir)
     query.awaitTermination()
-    return spark.read.parquet(output).select("Cluster_Label", "Ward", "Count")
+    return versions.read_current(spark, output).select("Cluster_Label", "Ward", "Count")
