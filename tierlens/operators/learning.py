@@ -9,12 +9,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.functions.text import folded
 from tierlens.schema import IMPORTANCE_TIERS, MEASURES
 
 
@@ -80,13 +81,6 @@ def tier_importance_matrix(z_rows: DataFrame, width: int, measures: list[str] =
     return z_rows.sparkSession.createDataFrame(rows, schema)
 
 
-def ward_key(col: str = "Ward"):
-    """Ward text folded for modelling: non-breaking spaces as spaces, runs of spaces collapsed, trimmed, lower case."""
-    c = F.regexp_replace(F.col(col), "\\u00a0", " ")
-    c = F.regexp_replace(c, " +", " ")
-    return F.lower(F.trim(c))
-
-
 VALUATION_MEASURES = [
     "Carpet_Area_SqFt",
     "Distance_to_Metro_km",
@@ -95,31 +89,34 @@ VALUATION_MEASURES = [
     "Building_Age_Years",
     "Crime_Rate_Index",
 ]
+#: The ward counts by where it lies.
+PLACE = ["Latitude", "Longitude"]
+#: Trees, their depth, and how much each corrects those before.
+VALUATION_TREES = {"maxIter": 30, "maxDepth": 5, "stepSize": 0.2}
+#: Training prices (logarithms) lie at most so many quartile distances beyond the quartiles.
+PRICE_REACH = 1.5
 
 
-def valuation_model(train: DataFrame):
-    """Robust (Huber) linear model of log price per sq ft from the non-price measures and the ward.
+def valuation_inputs(rows: DataFrame, wards: DataFrame) -> DataFrame:
+    """Add the ward's place, and ``_y``, the logarithm of the asked price per square foot.
 
-    The asking price, its per-square-foot rate and the yield (rent over
-    price) are left out of the inputs, since they restate the price.
+    Ward names may differ from the gazetteer's in case and white space.  Wards
+    that it lacks, and rows without one, share the place (0, 0).
     """
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="_ward", outputCol="_wi", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_wi"], outputCols=["_wv"], handleInvalid="keep"),
-            VectorAssembler(inputCols=[*VALUATION_MEASURES, "_wv"], outputCol="_x"),
-            LinearRegression(featuresCol="_x", labelCol="_y", loss="huber", maxIter=200, regParam=0.0),
-        ]
-    )
-    return pipeline.fit(train)
+    places = wards.groupBy(folded(F.col("Ward")).alias("_ward")).agg(*(F.min(c).alias(c) for c in PLACE))
+    placed = rows.withColumn("_ward", folded(F.col("Ward"))).join(places, "_ward", "left").drop("_ward")
+    return placed.withColumns({c: F.coalesce(c, F.lit(0.0)) for c in PLACE} | {"_y": F.when(F.col("Price_per_SqFt") > 0, F.log("Price_per_SqFt"))})
 
 
-NO_WARD = "(no ward)"
-
+def valuation_model(train: DataFrame):
+    """Boosted regression trees of log price per sq ft from the non-price measures and the ward's place.
 
-def valuation_inputs(rows: DataFrame) -> DataFrame:
-    key = ward_key()
-    ward = F.when(key.isNull() | (F.length(key) == 0), F.lit(NO_WARD)).otherwise(key)
-    return rows.withColumn("_ward", ward).withColumn(
-        "_y", F.when(F.col("Price_per_SqFt") > 0, F.log("Price_per_SqFt"))
-    )
+    The asking price, its per-square-foot rate and the yield (rent over
+    price) are left out of the inputs, since they restate the price.  Prices
+    far off all others, such as those given in another unit, aren't learned.
+    """
+    low, high = train.select(F.percentile_approx("_y", [0.25, 0.75], 10_000)).first()[0]
+    reach = PRICE_REACH * (high - low)
+    assembler = VectorAssembler(inputCols=[*VALUATION_MEASURES, *PLACE], outputCol="_x")
+    trees = GBTRegressor(featuresCol="_x", labelCol="_y", seed=1, **VALUATION_TREES)
+    return Pipeline(stages=[assembler, trees]).fit(train.where(F.col("_y").between(low - reach, high + reach)))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.functions.numeric import all_usable, is_finite_value
 from tierlens.operators import learning
 from tierlens.operators.scaler import Scaler
+from tierlens.operators.tree_shapley import TreeExplainer, add_contributions
 from tierlens.plans.tier_jobs import segmented_listings
 from tierlens.schema import MEASURES
 from tierlens.sources.listings import read_listings, usable_rows
@@ -41,6 +44,16 @@ def tier_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.tier_importance_matrix(z_rows, len(MEASURES))
 
 
+def _valued(spark: SparkSession, data_dir: str, hold_out: bool):
+    """Every usable listing with the model's inputs, and the fitted model."""
+    listings = usable_rows(read_listings(spark, data_dir), learning.VALUATION_MEASURES)
+    rows = learning.valuation_inputs(listings, load(spark, data_dir, "wards"))
+    train = rows.where(F.col("_y").isNotNull() & is_finite_value("_y"))
+    if hold_out:
+        train = train.where(F.col("Property_ID").isNotNull() & ~held_out())
+    return rows, learning.valuation_model(train)
+
+
 def price_valuation(spark: SparkSession, data_dir: str, hold_out: bool = False) -> DataFrame:
     """A fair sale price for every usable listing from its measures and ward, and the asking gap.
 
@@ -50,11 +63,7 @@ def price_valuation(spark: SparkSession, data_dir: str, hold_out: bool = False)
     Columns: Property_ID, Ward, Sale_Price_INR, fair_price_per_sqft,
     fair_price_inr and price_gap_pct (asking over fair, in percent).
     """
-    rows = learning.valuation_inputs(usable_rows(read_listings(spark, data_dir), learning.VALUATION_MEASURES))
-    train = rows.where(F.col("_y").isNotNull() & is_finite_value("_y"))
-    if hold_out:
-        train = train.where(F.col("Property_ID").isNotNull() & ~held_out())
-    model = learning.valuation_model(train)
+    rows, model = _valued(spark, data_dir, hold_out)
     scored = model.transform(rows)
     fair_psf = F.exp(F.col("prediction"))
     fair = fair_psf * F.col("Carpet_Area_SqFt")
@@ -66,3 +75,21 @@ def price_valuation(spark: SparkSession, data_dir: str, hold_out: bool = False)
         fair.alias("fair_price_inr"),
         F.when(fair > 0, (F.col("Sale_Price_INR") / fair - 1) * 100).alias("price_gap_pct"),
     )
+
+
+def explain_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes up each usable listing's fair price per square foot (that of ``price_valuation``).
+
+    It is typical_price_per_sqft, the same for all listings, times a factor
+    for each measure and one for the ward: above 1 where that raises the price
+    over a typical listing's, below 1 where it lowers it.  The factors' logarithms are exact
+    Shapley values.
+    """
+    rows, model = _valued(spark, data_dir, False)
+    inputs = [*learning.VALUATION_MEASURES, *learning.PLACE]
+    ward = len(learning.VALUATION_MEASURES)
+    explainer = TreeExplainer(model.stages[-1], [min(i, ward) for i in range(len(inputs))], spark)
+    explained = add_contributions(rows.select("Property_ID", "Ward", *inputs), explainer, inputs)
+    factors = [F.exp(F.col("contributions")[i]).alias(f"{name}_factor") for i, name in enumerate([*learning.VALUATION_MEASURES, "Ward"])]
+    total = F.aggregate("contributions", F.lit(explainer.mean), lambda a, x: a + x)
+    return explained.select("Property_ID", "Ward", F.exp(total).alias("fair_price_per_sqft"), F.lit(math.exp(explainer.mean)).alias("typical_price_per_sqft"), *factors)
