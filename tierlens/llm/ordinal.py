@@ -17,12 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.llm.text_arrays import IS_BLANK, LOWER, fingerprints, text_bytes, text_groups
+from tierlens.operators.sizing import materialize
 
-#: Labelled rows that a fit uses at most, those first in a hash order of their texts, and their longest text in characters.
+#: Labelled rows that a fit uses at most, those first in a hash order of their ids, and their longest text in characters.
 SAMPLE_ROWS = 8_000
 SAMPLE_TEXT = 100_000
 #: Bytes of a longer run that count as its stem.
@@ -110,11 +112,13 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_ordinal(labelled: DataFrame, grades: int) -> OrdinalModel:
-    """Fit on rows (text, grade), grades 0 to `grades` - 1; rows with a null are left out.
+def fit_ordinal(docs: DataFrame, graded: DataFrame, grades: int) -> OrdinalModel:
+    """Fit on documents (doc_id, text) with a row (doc_id, grade) each in `graded`, grades 0 to `grades` - 1.
 
-    Without rows of at least two grades the model gives every text the most
-    frequent grade (grade 0 if there are no rows).
+    The rows are chosen by their ids before any text is read.  Rows with a
+    null are left out, and so are texts above SAMPLE_TEXT.  Without rows of
+    at least two grades the model gives every text the most frequent grade
+    (grade 0 if there are no rows).
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,36 +132,44 @@ def fit_ordinal(labelled: DataFrame, grades: int) -> OrdinalModel:
             ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))], names=["grade", "features"])
 
-    usable = labelled.where(F.col("text").isNotNull() & F.col("grade").between(0, grades - 1) & (F.length("text") <= SAMPLE_TEXT))
-    sample = usable.select("text", F.col("grade").cast("int").alias("grade")).orderBy(F.xxhash64("text"), "grade").limit(SAMPLE_ROWS)
-    rows = sample.mapInArrow(extract, "grade int, features array<bigint>").toArrow().combine_chunks()
-    grade = rows["grade"].to_numpy().astype(np.int64)
-    counts = np.array([len(x) for x in rows["features"]], dtype=np.int64) if len(grade) else np.zeros(0, dtype=np.int64)
-    hashes = np.concatenate([c.flatten().to_numpy() for c in rows["features"].chunks] or [np.zeros(0, dtype=np.int64)]).view(np.uint64)
-    return fit_rows(hashes, np.repeat(np.arange(len(grade)), counts), grade, grades)
-
-
-def fit_rows(hashes: np.ndarray, row: np.ndarray, grade: np.ndarray, grades: int) -> OrdinalModel:
-    """Fit on the distinct features of each sampled row (hashes, and the rows they stand in) and the rows' grades."""
-    if len(np.unique(grade)) < 2:
-        usual = int(grade[0]) if len(grade) else 0
-        return OrdinalModel(np.zeros(0, dtype=np.uint64), np.zeros(0), np.where(np.arange(grades - 1) < usual, -20.0, 20.0))
-    features, column, documents = np.unique(hashes, return_inverse=True, return_counts=True)
-    common = documents >= LEAST_DOCUMENTS
-    number = np.cumsum(common) - 1
-    used = common[column]
-    features, documents, row, column = features[common], documents[common], row[used], number[column[used]]
-    # Score test of each feature alone, against a model of thresholds only.
-    rank = np.searchsorted(np.sort(grade), grade, side="left") + np.searchsorted(np.sort(grade), grade, side="right") - len(grade)
-    found = np.bincount(column, weights=rank[row], minlength=len(features))
-    telling = np.abs(found) / np.sqrt(documents * (1 - documents / (len(grade) + 1)))
-    best = np.sort(np.argsort(-telling, kind="stable")[:MOST_FEATURES])
-    place = np.full(len(features), -1)
-    place[best] = np.arange(len(best))
-    present = np.zeros((len(grade), len(best)))
-    used = place[column] >= 0
-    present[row[used], place[column[used]]] = 1
-    return OrdinalModel(features[best], *_fit(present, grade, grades))
+    usable = graded.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, grades - 1))
+    sample = usable.select("doc_id", F.col("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(SAMPLE_ROWS)
+    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_TEXT).join(F.broadcast(sample), "doc_id").select("text", "grade")
+    rows = materialize(texts.mapInArrow(extract, "grade int, features array<bigint>"), "sample-features")
+    sizes = np.zeros(grades)
+    for r in rows.groupBy("grade").count().collect():
+        sizes[r["grade"]] = r["count"]
+    if np.count_nonzero(sizes) < 2:
+        return OrdinalModel(np.zeros(0, dtype=np.uint64), np.zeros(0), np.where(np.arange(grades - 1) < sizes.argmax(), -20.0, 20.0))
+    features = telling_features(rows, sizes)
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.index_in(batch.column(1).flatten(), value_set=pa.array(features.view(np.int64)))
+            ends = np.concatenate(([0], np.cumsum(pc.list_value_length(batch.column(1)).to_numpy()))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), places)], names=["grade", "places"])
+
+    sample = rows.mapInArrow(find, "grade int, places array<int>").select("grade", F.filter("places", lambda p: p.isNotNull()).alias("places")).toArrow()
+    grade = sample["grade"].to_numpy().astype(np.int64)
+    present = np.zeros((len(grade), len(features)))
+    present[np.repeat(np.arange(len(grade)), pc.list_value_length(sample["places"]).to_numpy()), pc.list_flatten(sample["places"]).to_numpy()] = 1
+    return OrdinalModel(features, *_fit(present, grade, grades))
+
+
+def telling_features(rows: DataFrame, sizes: np.ndarray) -> np.ndarray:
+    """The features of the sample that tell most about the grade, each judged alone, in ascending order.
+
+    `sizes` holds the rows of each grade.  The score test compares the mean
+    rank of a feature's rows, by grade, with that of all rows.
+    """
+    grades = range(len(sizes))
+    held = rows.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(*(F.count_if(F.col("grade") == g).alias(f"g{g}") for g in grades))
+    common = held.where(sum(F.col(f"g{g}") for g in grades) >= LEAST_DOCUMENTS).toPandas()
+    features = common.pop("feature").to_numpy().view(np.uint64)
+    rank = 2 * np.cumsum(sizes) - sizes - sizes.sum()
+    documents = common.to_numpy().sum(axis=1)
+    telling = np.abs(common.to_numpy() @ rank) / np.sqrt(documents * (1 - documents / (sizes.sum() + 1)))
+    return np.sort(features[np.lexsort((features, -telling))[:MOST_FEATURES]])
 
 
 def _fit(x: np.ndarray, grade: np.ndarray, grades: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ def rating_model(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     """Fit on the documents (doc_id, text) that have labels (doc_id, quality 0/1, toxic 0/1)."""
     rating = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2))
     graded = labels.select("doc_id", rating.alias("grade"))
-    return fit_ordinal(docs.select("doc_id", "text").join(graded, "doc_id"), GRADES)
+    return fit_ordinal(docs, graded, GRADES)
 
 
 def rate_quality(docs: DataFrame, model: OrdinalModel) -> DataFrame:

@@ -18,7 +18,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     """Fit on the documents (doc_id, text) that have labels (doc_id, toxic 0/1, quality 0/1)."""
     severity = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
     graded = labels.select("doc_id", severity.alias("grade"))
-    return fit_ordinal(docs.select("doc_id", "text").join(graded, "doc_id"), GRADES)
+    return fit_ordinal(docs, graded, GRADES)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
@@ -33,7 +33,7 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """The rows of `docs`, with all their columns, whose text isn't toxic."""
-    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc_id"), "text")
     return grade_toxicity(whole, model).where("kept").select("doc_id.*")
 
 
