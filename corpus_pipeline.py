@@ -35,8 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1,024 that hold every source in its share."""
-    return packing.sequences(packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json")))
+    """Pack the documents' tokens into sequences of 1,024 that hold every source in its share; an id takes two bytes."""
+    return packing.sequences(packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), id_bytes=2))
 
 
 STAGES = [

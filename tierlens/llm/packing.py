@@ -25,8 +25,6 @@ from tierlens.llm.tokens import binary_column, encode_documents, id_type, ids_of
 from tierlens.operators.sizing import materialize
 from tierlens.sources.tables import load
 
-#: Sources are dealt to at most so many queues by hash; beyond some hundred sources, a few share one.
-QUEUES = 1 << 14
 _CELLS = 1 << 20
 
 
@@ -100,25 +98,27 @@ class Layout:
         return doc, low - start[doc], np.insert(size, at, rest), place
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, window: int = 1024, quantum: int = 256, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, window: int = 1024, quantum: int = 256, id_column: str = "doc_id", source: str = "source", text: str = "text", id_bytes: int = 4) -> DataFrame:
     """Pack the tokens of all documents into windows of `window` tokens.
 
     Returns a row for each piece: `id_column`, start and length in the
     document, doc_tokens (with the end id), sequence_id, offset in that
-    sequence, and ids as little-endian 32-bit integers.  Every sequence but
-    the last is full.  `quantum` must divide `window`.
+    sequence, and ids as little-endian integers of `id_bytes` bytes.  Every
+    sequence but the last is full.  `quantum` must divide `window`.
 
     A null text counts as empty: its document is the end id alone.  A null
     source is a source of its own.  Repeated rows are packed each.  An empty
     table gives no rows.  Other columns are left out.
     """
     width = id_type(tokenizer_path)
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.pmod(F.xxhash64(source), F.lit(QUEUES)).cast("int").alias("queue"), F.col(text).alias("text"))
+    if np.dtype(width).itemsize > id_bytes:
+        raise ValueError("the vocabulary needs more bytes for an id")
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(source).alias("queue"), F.col(text).alias("text"))
     encoded = materialize(encode_documents(rows, ["doc_id", "queue"], tokenizer_path, end_id).withColumn("part", F.spark_partition_id()), "encoded")
     held = encoded.groupBy("queue", "part").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     held = materialize(held.select("queue", "part", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before")).coalesce(8), "queues")
-    totals = held.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy("queue").toPandas()  # at most QUEUES rows
+    totals = held.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy("queue").toPandas()  # one row for each source
     queues = totals["queue"].to_numpy(dtype=np.int64)
     layout = Layout(totals["tokens"].to_numpy(dtype=np.int64), window, quantum)
 
@@ -131,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, window
                 doc, first, length, where = layout.pieces(queue[i:end], start[i:end], tokens[i:end])
                 doc += i
                 # The pieces cover the documents' ids in order, without gaps.
-                ids = binary_column(all_ids[offsets[i] : offsets[end]].astype("<u4"), np.concatenate(([0], np.cumsum(length))))
+                ids = binary_column(all_ids[offsets[i] : offsets[end]].astype(f"<u{id_bytes}"), np.concatenate(([0], np.cumsum(length))))
                 numbers = (first, length, tokens[doc], where // window, where % window)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(doc)), *map(pa.array, numbers), ids],
