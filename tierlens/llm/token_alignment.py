@@ -21,13 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.llm.text_arrays import text_bytes, text_groups
-from tierlens.llm.tokens import PieceEncoder, tokenizer_file
+from tierlens.llm.tokens import PieceEncoder, binary_column, tokenizer_file
 from tierlens.operators.sizing import materialize
 from tierlens.sources.tables import load
 
 #: Text bytes, and links, that a task works on at a time.
-GROUP_BYTES = 2 << 20
-GROUP_LINKS = 2 << 20
+GROUP_BYTES = 1 << 20
+GROUP_LINKS = 1 << 20
+#: Distinct pieces that a worker remembers for each of the two tokenizers.
+REMEMBERED_PIECES = 250_000
+
+
+class ByteLevelEncoder(PieceEncoder):
+    """A byte-level tokenizer file that remembers less, as it shares its worker with another tokenizer."""
+
+    _made: dict[str, ByteLevelEncoder] = {}
+    remembered = REMEMBERED_PIECES
 
 
 class SentencePieceEncoder(PieceEncoder):
@@ -38,6 +47,7 @@ class SentencePieceEncoder(PieceEncoder):
     """
 
     _made: dict[bytes, SentencePieceEncoder] = {}
+    remembered = REMEMBERED_PIECES
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -104,7 +114,7 @@ def _joined(ids: np.ndarray, last: np.ndarray) -> pa.Array:
 
 
 def align_texts(texts: pa.Array, first: PieceEncoder, first_tokens: pa.Array, second: PieceEncoder, second_tokens: pa.Array) -> dict[str, pa.Array]:
-    """n_first, n_second, groups and links of each text (see `align_documents`)."""
+    """n_first, n_second, groups, n_links and links of each text (see `align_documents`)."""
     filled = pc.greater(pc.binary_length(texts), 0)
     data, offsets = text_bytes(pc.if_else(filled, pc.binary_join_element_wise("", texts, " "), ""))
     (a, n_a), (b, n_b) = first.encode(data, offsets), second.encode(data, offsets)
@@ -115,25 +125,40 @@ def align_texts(texts: pa.Array, first: PieceEncoder, first_tokens: pa.Array, se
     # A later shared end is later in both tokenizers' order, so each column can be sorted by itself.
     last_a, last_b = (np.sort(shared[name].to_numpy()) for name in ("first", "second"))
     groups = np.bincount(shared["document"].to_numpy(), minlength=len(texts))
-    of_text = pa.array(np.concatenate(([0], np.cumsum(groups))).astype(np.int32))
+    borders = np.concatenate(([0], np.cumsum(groups)))
+    codes = a[last_a] * len(second_tokens) + b[last_b]
+    width = "<u4" if len(first_tokens) * len(second_tokens) <= 1 << 32 else "<u8"
     both = pc.binary_join_element_wise(_joined(a, last_a), _joined(b, last_b), "|")
     return {
         "n_first": pa.array(n_a),
         "n_second": pa.array(n_b),
-        "groups": pc.binary_join(pa.ListArray.from_arrays(of_text, both), ";"),
-        "links": pa.ListArray.from_arrays(of_text, pa.array(a[last_a] << 32 | b[last_b])),
+        "groups": pc.binary_join(pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), both), ";"),
+        "n_links": pa.array(groups),
+        "links": binary_column(codes.astype(width), borders),
     }
 
 
+def link_codes(links: pa.Array, n_links: pa.Array) -> np.ndarray:
+    """The links of all rows, one after the other."""
+    data, _ = text_bytes(links)
+    return data.view("<u4" if len(data) == 4 * (pc.sum(n_links).as_py() or 0) else "<u8").astype(np.int64)
+
+
+def _counted(parts: list[pa.Table]) -> pa.Table:
+    """How often each link occurs, from tables (link, n)."""
+    return pa.concat_tables(parts).group_by("link", use_threads=False).aggregate([("n", "sum")]).select(["link", "n_sum"]).rename_columns(["link", "n"])
+
+
 def align_documents(docs: DataFrame, byte_level_path: str, sentencepiece_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Align the tokens of a byte-level tokenizer file and a sentencepiece model in each text.
 
     Both encode a blank and the text, without special tokens; the strings of
     special tokens in a text are plain text.  Returns for each row:
     `id_column`, n_first and n_second (tokens), groups (`a1,a2|b1;a3|b2,b3`:
-    ids of both tokenizers between shared ends) and links: for each shared
-    end, the first tokenizer's id in the upper 32 bits and the second's in
-    the lower ones.
+    ids of both tokenizers between shared ends), n_links and links: a number
+    for each shared end that stands for the two tokens there (see
+    `link_codes`).  One row in some thousands also holds counts, how often
+    each link occurs in these rows; `link_counts` adds them up.
 
     Null and empty texts have no tokens; nor has a text that a tokenizer
     doesn't give back byte for byte.  Repeated rows are aligned each.  An
@@ -144,42 +169,33 @@ def align_documents(docs: DataFrame, byte_level_path: str, sentencepiece_path: s
         models = context.broadcast((f.read(), g.read()))
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = PieceEncoder.of(models.value[0]), SentencePieceEncoder.of(models.value[1])
+        first, second = ByteLevelEncoder.of(models.value[0]), SentencePieceEncoder.of(models.value[1])
         vocabularies = byte_level_tokens(models.value[0]), sentencepiece_tokens(second.processor)
         for batch in batches:
             _, offsets = text_bytes(batch.column(1))
+            counts: list[pa.Table] = []
             for i, end in text_groups(offsets, GROUP_BYTES):
                 found = align_texts(batch.column(1).slice(i, end - i), first, vocabularies[0], second, vocabularies[1])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, end - i), *found.values()], names=["id", *found])
+                links = link_codes(found["links"], found["n_links"])
+                counts = [_counted([*counts, pa.table({"link": links, "n": np.ones(len(links), dtype=np.int64)})])]
+                own = counts[0] if end == batch.num_rows else counts[0].slice(0, 0)
+                link = own["link"].to_numpy()
+                entries = pa.StructArray.from_arrays([pa.array(link), pa.array(link // len(vocabularies[1])), pa.array(link % len(vocabularies[1])), pa.array(own["n"].to_numpy())], names=["link", "first", "second", "n"])
+                ends = np.full(end - i + 1, len(link), dtype=np.int32)
+                ends[0] = 0
+                columns = found | {"counts": pa.ListArray.from_arrays(pa.array(ends), entries)}
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, end - i), *columns.values()], names=["id", *columns])
 
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    return rows.mapInArrow(align, f"id {kind}, n_first bigint, n_second bigint, groups string, links array<bigint>").withColumnRenamed("id", id_column)
-
-
-def _link_groups(lists: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray]]:
-    """Ranges of rows with their links, flattened, and each link's row in the range."""
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    for i, end in text_groups(offsets, GROUP_LINKS):
-        part = lists.slice(i, end - i)
-        yield i, end, pc.list_flatten(part), pc.list_parent_indices(part).to_numpy()
+    counts = "array<struct<link: bigint, first: bigint, second: bigint, n: bigint>>"
+    return rows.mapInArrow(align, f"id {kind}, n_first bigint, n_second bigint, groups string, n_links bigint, links binary, counts {counts}").withColumnRenamed("id", id_column)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """The vocabularies' alignment: link, its tokens first and second, and how often they are linked in all rows.
-
-    Each task counts its own links before they are added up.
-    """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, links, _ in _link_groups(batch.column(0)):
-                counted = pa.table({"link": links}).group_by("link", use_threads=False).aggregate([([], "count_all")])
-                yield from counted.select(["link", "count_all"]).rename_columns(["link", "n"]).to_batches()
-
-    parts = aligned.select("links").mapInArrow(count, "link bigint, n bigint")
-    counts = parts.groupBy("link").agg(F.sum("n").alias("n"))
-    return counts.select("link", F.shiftright("link", 32).alias("first"), F.col("link").bitwiseAND((1 << 32) - 1).alias("second"), "n")
+    """The vocabularies' alignment: link, its tokens first and second, and how often they are linked in all rows."""
+    parts = aligned.select(F.explode("counts").alias("c"))
+    return parts.groupBy("c.link", "c.first", "c.second").agg(F.sum("c.n").alias("n"))
 
 
 def link_support(aligned: DataFrame, counts: DataFrame, columns: list[str]) -> DataFrame:
@@ -197,28 +213,27 @@ def link_support(aligned: DataFrame, counts: DataFrame, columns: list[str]) -> D
     table = counts.join(most, "second").select("link", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best")).toArrow().combine_chunks()
     shared = aligned.sparkSession.sparkContext.broadcast(table)
 
-    def sums(values: pa.Array, row: np.ndarray, rows: int) -> np.ndarray:
-        upto = np.concatenate(([0], np.cumsum(values.to_numpy())))
-        border = np.searchsorted(row, np.arange(rows + 1))
-        return upto[border[1:]] - upto[border[:-1]]
-
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [c.combine_chunks() for c in shared.value.columns]
         for batch in batches:
-            for i, end, links, row in _link_groups(batch.column(len(columns))):
-                at = pc.index_in(links, value_set=known[0])
-                found = [np.bincount(row, minlength=end - i), sums(known[2].take(at), row, end - i), sums(known[1].take(at), row, end - i)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, end - i) for c in range(len(columns))), *map(pa.array, found)], names=[*columns, "n_links", "n_best", "count_sum"])
+            n_links = batch.column(len(columns))
+            for i, end in text_groups(np.concatenate(([0], np.cumsum(n_links.to_numpy()))), GROUP_LINKS):
+                own = n_links.slice(i, end - i)
+                at = pc.index_in(pa.array(link_codes(batch.column(len(columns) + 1).slice(i, end - i), own)), value_set=known[0])
+                border = np.concatenate(([0], np.cumsum(own.to_numpy())))
+                upto = [np.concatenate(([0], np.cumsum(values.take(at).to_numpy()))) for values in (known[2], known[1])]
+                sums = [pa.array(u[border[1:]] - u[border[:-1]]) for u in upto]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, end - i) for c in range(len(columns))), own, *sums], names=[*columns, "n_links", "n_best", "count_sum"])
 
     types = dict(aligned.dtypes)
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in columns), "n_links bigint, n_best bigint, count_sum bigint"])
-    return aligned.select(*columns, "links").mapInArrow(look_up, schema)
+    return aligned.select(*columns, "n_links", "links").mapInArrow(look_up, schema)
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align two public tokenizers over all documents: sizes, a digest of each document's groups, and its links' support in the corpus."""
     aligned = align_documents(load(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("n_first") > 0, F.sha2("groups", 256)).otherwise("")
-    kept = materialize(aligned.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), digest.alias("groups_sha256"), "links"), "aligned")
+    kept = materialize(aligned.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), digest.alias("groups_sha256"), "n_links", "links", "counts"), "aligned")
     found = link_support(kept, link_counts(kept), ["doc_id", "n_a", "n_b", "groups_sha256"])
     return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

@@ -57,6 +57,7 @@ class PieceEncoder:
     """Encodes texts piece by piece; keeps what it has encoded for later batches of the same worker."""
 
     _made: dict[str, PieceEncoder] = {}
+    remembered = REMEMBERED_PIECES
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -88,7 +89,7 @@ class PieceEncoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
         known = self._known
-        if len(known) > REMEMBERED_PIECES:
+        if len(known) > self.remembered:
             known.clear()
         new = [p for p in distinct if p not in known]
         for piece, ids in zip(new, self._ids([p.decode() for p in new])):
