@@ -293,6 +293,9 @@ class FitSpec:
 # move (summed squared shift) by at most this fraction of the mean
 # per-measure variance of the points in one update.
 SHIFT_TOLERANCE = 1e-4
+# The best restart ends once its squared movement is so small a part of the tolerated one:
+# among billions of rows a few always change cluster, which moves no centre by a billionth.
+SETTLED = 1e-14
 
 
 def mean_variance(points: DataFrame, width: int) -> float:
@@ -330,7 +333,7 @@ def fit_groups(
     one more pass then scores the centres it stopped at.  Once all restarts
     of a spec have stopped, the one with the lowest inertia continues (in
     the same passes as the other specs' restarts) until no row changes
-    cluster or its cap, so its centres are the means of their members;
+    cluster, its centres hardly move (see SETTLED) or its cap, so its centres are the means of their members;
     further Lloyd updates only lower its inertia, so it stays the best.
     """
     with pinned(points) as points:
@@ -385,6 +388,8 @@ def fit_groups(
                     s["phase"] = "score" if s["phase"] == "run" else "final"
                 elif s["phase"] == "run" and shift_tol is not None and shift <= shift_tol:
                     s["phase"] = "score"
+                elif s["phase"] == "resume" and shift_tol is not None and shift <= SETTLED * shift_tol:
+                    s["phase"] = "final"
         return {name: state[m]["fit"] for name, m in winners.items()}
 
 

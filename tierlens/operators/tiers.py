@@ -148,25 +148,17 @@ def tier_transitions(assignments: DataFrame, run_records: DataFrame) -> DataFram
     """Properties per (earlier run, later run, label there, label here).
 
     Runs are ordered by (finished_at, run_id); each property counts once per
-    run pair.  The self-join pairs the few runs covering each property.
+    run pair.  A property's few runs are gathered in one array, equal arrays
+    are counted, and only the different ones are expanded into pairs.
     """
     runs = bounded_broadcast(run_records.select("run_id", "finished_at"))
-    a = distinct_assignments(assignments).join(runs, "run_id", "inner").select(
-        "Property_ID", "run_id", "finished_at", "Cluster_Label"
-    )
-    left = a.select(
-        "Property_ID", F.col("run_id").alias("run_a"), F.col("finished_at").alias("fin_a"), F.col("Cluster_Label").alias("label_a")
-    )
-    right = a.select(
-        "Property_ID", F.col("run_id").alias("run_b"), F.col("finished_at").alias("fin_b"), F.col("Cluster_Label").alias("label_b")
-    )
-    earlier = (F.col("fin_a") < F.col("fin_b")) | ((F.col("fin_a") == F.col("fin_b")) & (F.col("run_a") < F.col("run_b")))
-    return (
-        left.join(right, "Property_ID")
-        .where(earlier)
-        .groupBy("run_a", "run_b", "label_a", "label_b")
-        .agg(F.count(F.lit(1)).alias("properties"))
-    )
+    step = F.struct("finished_at", "run_id", "Cluster_Label")
+    histories = assignments.join(runs, "run_id", "inner").groupBy("Property_ID").agg(F.sort_array(F.collect_set(step)).alias("steps"))
+    counted = histories.where(F.size("steps") > 1).groupBy("steps").agg(F.count(F.lit(1)).alias("n"))
+    later = lambda a, i: F.transform(F.slice("steps", i + 2, F.size("steps")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = counted.select(F.explode(F.flatten(F.transform("steps", later))).alias("p"), "n")
+    named = [F.col(f"p.{side}.{field}").alias(f"{name}_{side}") for field, name in (("run_id", "run"), ("Cluster_Label", "label")) for side in "ab"]
+    return pairs.select(*named, "n").groupBy("run_a", "run_b", "label_a", "label_b").agg(F.sum("n").alias("properties"))
 
 
 def unassigned_listings(listings: DataFrame, assignments: DataFrame) -> DataFrame:
