@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tierlens.operators import versions
 from tierlens.schema import SEGMENTED_SCHEMA
 from tierlens.sources import run_records as rr
 from tierlens.sources import segmented_csv
@@ -67,6 +68,30 @@ def test_record_parsing_treats_broken_parts_as_absent(spark):
     assert got[6].valid and got[6].k == 4 and got[6].silhouette_score is None
 
 
+def _stopped(*_):
+    raise RuntimeError("stopped while writing")
+
+
+def test_the_last_table_stays_readable_when_the_next_one_stops(spark, monkeypatch):
+    """Rows made up for the test."""
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    segmented_csv.write(spark.createDataFrame([_row(1, "a", "x")], SEGMENTED_SCHEMA), path)
+    with monkeypatch.context() as patched:
+        patched.setattr(versions.MarkerFolder, "create_exclusive", _stopped)
+        with pytest.raises(RuntimeError):
+            segmented_csv.write(spark.createDataFrame([_row(2, "b", "y")], SEGMENTED_SCHEMA), path)
+    assert [r.Property_ID for r in segmented_csv.read(spark, path).collect()] == [1]
+    segmented_csv.write(spark.createDataFrame([_row(3, "c", "z")], SEGMENTED_SCHEMA), path)
+    assert [r.Property_ID for r in segmented_csv.read(spark, path).collect()] == [3]
+
+
+def test_no_records_read_back_as_none(spark):
+    path = tempfile.mkdtemp(prefix="rec-") + "/out"
+    empty = "run_id long, record struct<k int>"
+    rr.write_records(spark.createDataFrame([], empty), path)
+    assert rr.read_written_records(spark, path).count() == 0
+
+
 def test_record_write_round_trip(spark):
     df = spark.createDataFrame(
         [(7, 3, 0.123456, None, {"0": "Value", "1": "Premium"}, ["Price_per_SqFt"])],
@@ -75,6 +100,8 @@ def test_record_write_round_trip(spark):
     rec = df.select("run_id", rr.record_struct(F.col("k"), F.col("s"), F.col("d"), F.col("m"), F.col("f")).alias("record"))
     path = tempfile.mkdtemp(prefix="rec-") + "/out"
     rr.write_records(rec, path)
+    with pytest.raises(RuntimeError):
+        versions.publish(spark, path, _stopped)
     back = rr.read_written_records(spark, path).collect()[0]
     assert back.run_id == 7 and back.k == 3 and back.silhouette_score == 0.1235 and back.davies_bouldin_index is None
     assert back.cluster_map == {"0": "Value", "1": "Premium"} and back.features_used == ["Price_per_SqFt"]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierlens.operators import reports
+from tierlens.operators import reports, versions
 from tierlens.plans import learning_jobs, model_jobs
 from tierlens.sources import segmented_csv
 
@@ -14,7 +14,8 @@ from tierlens.sources import segmented_csv
 @pytest.fixture(scope="module")
 def run(spark, sf001, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("segmentation"))
-    return model_jobs.SegmentationRun(spark, sf001, out), out
+    r = model_jobs.SegmentationRun(spark, sf001, out)
+    return r, versions.current(spark, out)[0]
 
 
 def test_segmentation_laws(spark, sf001, run):

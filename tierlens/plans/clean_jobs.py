@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlens.functions.numeric import value_problem
 from tierlens.functions.text import FOLDED_WARD_SQL, folded
+from tierlens.operators import versions
 from tierlens.operators.dedup import latest_per_key
 from tierlens.operators.sizing import scratch_path
 from tierlens.schema import LISTING_COLUMNS, MEASURES
@@ -43,11 +44,12 @@ def with_gazetteer_wards(listings: DataFrame, wards: DataFrame) -> DataFrame:
 def clean_properties(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """One sound row per property: the latest listing whose measures are usable and agree with its price.
 
-    Rows that are not sound are written with the reason, as Parquet, to
-    ``quarantine_dir`` (a new folder in the shared folder by default).
+    Rows that are not sound are written with the reason: they become the
+    current version (see ``versions``) of ``quarantine_dir``, by default a new
+    folder in the shared folder.
     """
     judged = read_listings(spark, data_dir).select(*LISTING_COLUMNS, unsound_reason().alias("reason"))
-    judged.where("reason IS NOT NULL").write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "unsound"))
+    versions.publish(spark, quarantine_dir or scratch_path(spark, "unsound"), judged.where("reason IS NOT NULL").write.parquet)
     sound = judged.where("reason IS NULL").select(*PROPERTY_COLUMNS)
     return latest_per_key(with_gazetteer_wards(sound, load(spark, data_dir, "wards")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlens.functions.numeric import all_usable
 from tierlens.functions.vectors import array_of
-from tierlens.operators import dedup, geo, reports
+from tierlens.operators import dedup, geo, reports, versions
 from tierlens.operators.scaler import Scaler, fit_statistics, standardize
 from tierlens.operators.sizing import scratch_path
 from tierlens.schema import LISTING_COLUMNS, MEASURES
@@ -49,12 +49,12 @@ READ_PROPERTIES_SQL = f"SELECT * FROM listings WHERE {USABLE_SQL}"
 def quarantine_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows that cannot be clustered, naming the first bad measure; written for inspection.
 
-    The quarantined rows are written as Parquet to ``out_dir`` (a new folder
-    under the shared checkpoint folder by default) and returned read back.
+    The quarantined rows become the current version (see ``versions``) of
+    ``out_dir``, by default a new folder in the shared folder, and are
+    returned read back.
     """
-    target = out_dir or scratch_path(spark, "quarantine")
-    quarantined_rows(read_listings(spark, data_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    rows = quarantined_rows(read_listings(spark, data_dir))
+    return spark.read.parquet(versions.publish(spark, out_dir or scratch_path(spark, "quarantine"), rows.write.parquet))
 
 
 _BAD = " ".join(

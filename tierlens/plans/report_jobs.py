@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.functions.numeric import nan_to_null
-from tierlens.operators import geo, order_stats, reports
+from tierlens.operators import geo, order_stats, reports, versions
 from tierlens.operators.importance import rank_importance as rank_importance_op
 from tierlens.operators.importance import segment_importance as segment_importance_op
 from tierlens.operators.sizing import materialize, scratch_path
@@ -213,15 +213,21 @@ def report_startup(spark: SparkSession, data_dir: str, run_id: int | None = None
 
 
 def segment_report(spark: SparkSession, data_dir: str, selection: str = ALL, out_dir: str | None = None) -> DataFrame:
-    """The summary table for one selection; all five outputs are written to ``out_dir``, a Parquet folder each."""
-    target = out_dir or scratch_path(spark, "report")
-    for name, output in Report(spark, data_dir).select(selection).items():
-        output.write.mode("overwrite").parquet(f"{target}/{name}")
-    return spark.read.parquet(f"{target}/summary")
+    """The summary table for one selection; all five outputs are written, a Parquet folder each.
+
+    Together they become the current version of ``out_dir`` (see ``versions``),
+    so readers never find outputs of different selections or deliveries.
+    """
+
+    def save(path: str) -> None:
+        for name, output in Report(spark, data_dir).select(selection).items():
+            output.write.parquet(f"{path}/{name}")
+
+    return spark.read.parquet(f"{versions.publish(spark, out_dir or scratch_path(spark, 'report'), save)}/summary")
 
 
 def write_segmented(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write S as a header CSV folder (overwriting it) and return the folder read back."""
+    """Write the segmented listings as header CSV, in place of what ``out_dir`` held, and return them read back."""
     target = out_dir or scratch_path(spark, "segmented-csv")
     segmented_csv.write(segmented_listings(spark, data_dir), target)
     return segmented_csv.read(spark, target)

@@ -1,6 +1,7 @@
 """Tier centres updated incrementally as listings arrive (mini-batch k-means).
 
-The centres start from a saved run, in that run's standardization.  Each
+The centres start from a saved run, in that run's standardization, each with
+the number of properties that the run put in its cluster as its weight.  Each
 micro-batch assigns its usable rows to the nearest current centre and moves
 every centre to the weighted mean of what it had seen and the batch's
 members: with weight ``w`` so far and ``m`` new members of mean ``b``,
@@ -59,7 +60,9 @@ def start_kmeans_stream(
     checkpoint, state_dir = job_dirs(spark, "stream-kmeans", work_dir)
     rid = fixed_run(spark, checkpoint, run_id if run_id is not None else default_scoring_run(records))
     run = SavedRun.load(load(spark, data_dir, "run_scalers"), load(spark, data_dir, "run_centres"), rid)
-    initial = [(cid, c, 0.0) for cid, c in run.centres]
+    members = load(spark, data_dir, "tier_assignments").where(F.col("run_id") == rid).groupBy("Cluster_ID").count()
+    sizes = {r["Cluster_ID"]: float(r["count"]) for r in members.where(F.col("Cluster_ID").isin([cid for cid, _ in run.centres])).collect()}
+    initial = [(cid, c, sizes.get(cid, 0.0)) for cid, c in run.centres]
     width = len(run.features)
     stream = listings_stream(spark, data_dir).where(all_usable(run.features)).select(run.z_column().alias("z"))
 
@@ -93,7 +96,7 @@ def start_kmeans_stream(
 def stream_kmeans_update(spark: SparkSession, data_dir: str, work_dir: str | None = None, decay: float = 1.0) -> DataFrame:
     """Run the centre updates over everything that has arrived; return the latest centres.
 
-    Columns: run_id, Cluster_ID, centre (z-space of the run), weight (rows absorbed).
+    Columns: run_id, Cluster_ID, centre (z-space of the run), weight (the run's members and the rows absorbed since).
     """
     query, state_dir, rid = start_kmeans_stream(spark, data_dir, work_dir, decay=decay)
     query.awaitTermination()
