@@ -214,6 +214,15 @@ def test_smoothed_probabilities_sum_to_one_and_match_plain_ones(spark):
         assert x.log_perplexity == pytest.approx(-np.mean([np.log(p[half](g)) for g in zip([0, 0, *t], [0, *t], t)]))
 
 
+def test_model_in_several_hash_ranges_gives_the_same(spark, docs, monkeypatch):
+    one = {x.doc_id: x.log_perplexity for x in perplexity.judge_texts(docs).collect()}
+    monkeypatch.setattr(perplexity, "RANGE_SEQUENCES", 1000)
+    texts = docs.select(F.xxhash64("text").alias("text_key"), F.lit(1).cast("bigint").alias("lang_key"), F.coalesce("text", F.lit("")).alias("text"))
+    assert perplexity.sequence_arrays(texts, 7).select("range").distinct().count() == 7
+    for x in perplexity.judge_texts(docs).collect():
+        assert x.log_perplexity == pytest.approx(one[x.doc_id])
+
+
 def test_usual_words_in_senseless_order_are_rejected(spark):
     """In the texts made up here, each word is followed by one of three; all begin and end alike, so only whole words show it."""
     r = random.Random(3)
@@ -230,6 +239,20 @@ def test_usual_words_in_senseless_order_are_rejected(spark):
     assert not any(kept[i] for i in range(300, 310)) and sum(kept[i] for i in range(300)) >= 290
 
 
+def test_texts_of_common_words_alone_are_rejected_and_near_copies_kept(spark):
+    """The texts are made up here: common and rare words in turn, near copies of one of them, and lists of the common words."""
+    r = random.Random(5)
+    common, rare = [f"c{i}" for i in range(30)], [f"r{i}" for i in range(2000)]
+    texts = [[r.choice(common if i % 2 else rare) for i in range(150)] for _ in range(300)]
+    texts += [[*texts[0][:i], "other", *texts[0][i + 1 :]] for i in range(40)]
+    texts += [[r.choice(common) for _ in range(150)] for _ in range(10)]
+    table = spark.createDataFrame([(i, " ".join(t) + " #" * (i % 3), "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    found = {x.doc_id: x for x in perplexity.judge_texts(table).collect()}
+    assert not any(found[i].kept or found[i].base_failed for i in range(340, 350))
+    assert all(found[i].kept for i in range(300, 340)) and sum(found[i].kept for i in range(300)) >= 290
+    assert all(x.n_symbols == i % 3 for i, x in found.items())
+
+
 def test_mix_fills_each_target(docs, empty):
     taken = mixing.mix_sources(docs, (3, 1, 2), 150)
     sums = taken.groupBy("target").agg(F.sum("words").alias("words")).collect()
