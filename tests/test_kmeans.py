@@ -78,3 +78,27 @@ def test_seeding_draws_a_tiny_far_cluster(spark):
     candidates, weights = kmeans.seed_candidates(_points(spark, x), 42, 2)
     assert weights.sum() == len(x)
     assert weights[(candidates > 200).all(axis=1)].sum() == 3
+
+
+def test_pass_of_many_models_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "PASS_DISTANCES", 200)
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(0, 1, (300, 3)), np.full((20, 3), 50.0)])
+    models = {}
+    for m, k in enumerate([4, 2, 4, 7, 2]):
+        c = x[rng.choice(300, k, replace=False)]
+        models[m] = (c, c + rng.normal(0, 0.3, c.shape) if m % 2 else None)
+    models[5] = (np.array([[50.0] * 3, [0.0] * 3, [0.0] * 3]), None)  # a tie goes to the lower number
+    got = kmeans.lloyd_pass(_points(spark, x), models, 3)
+    near = lambda c: ((x[:, None] - c) ** 2).sum(2).argmin(1)
+    for m, (c, before) in models.items():
+        own = near(c)
+        assert got[m]["counts"].tolist() == np.bincount(own, minlength=len(c)).tolist()
+        assert np.allclose(got[m]["sums"], [x[own == j].sum(0) for j in range(len(c))])
+        assert got[m]["sse"] == pytest.approx(((x - c[own]) ** 2).sum(), rel=1e-12)
+        assert got[m]["changed"] == (0 if before is None else (own != near(before)).sum())
+
+
+def test_squared_error_of_rows_on_their_centres_is_zero(spark):
+    x = np.repeat([[1e3 / 3, 0.1], [-1e3 / 7, 0.3]], 50, axis=0)
+    assert kmeans.lloyd_pass(_points(spark, x), {0: (x[[0, 50]], None)}, 2)[0]["sse"] == 0
