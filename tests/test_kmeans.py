@@ -102,3 +102,27 @@ def test_pass_of_many_models_equals_brute_force(spark, monkeypatch):
 def test_squared_error_of_rows_on_their_centres_is_zero(spark):
     x = np.repeat([[1e3 / 3, 0.1], [-1e3 / 7, 0.3]], 50, axis=0)
     assert kmeans.lloyd_pass(_points(spark, x), {0: (x[[0, 50]], None)}, 2)[0]["sse"] == 0
+
+
+def test_changes_are_counted_for_kept_models_alone(spark, monkeypatch):
+    x = np.random.default_rng(8).normal(size=(400, 2))
+    passes, plain = [], kmeans.lloyd_pass
+
+    def noted(points, models, width):
+        passes.append([before is not None for _, before in models.values()])
+        return plain(points, models, width)
+
+    monkeypatch.setattr(kmeans, "lloyd_pass", noted)
+    fit = kmeans.fit_groups(_points(spark, x), [FitSpec("f", 3, 6, 100)], 42, 2)["f"]
+    assert max(map(len, passes)) == 6 and max(map(sum, passes)) <= 1
+    own = ((x[:, None] - fit.centres) ** 2).sum(2).argmin(1)
+    assert fit.converged and np.allclose(fit.centres, [x[own == j].mean(0) for j in range(3)], rtol=1e-12)
+
+
+def test_restart_that_begins_at_its_end_is_stable_without_counting():
+    c = np.array([[0.1, 1e3 / 3], [0.7, -2.0]])
+    counts = np.array([3.0, 10.0])
+    stats = {"counts": counts, "sums": c * counts[:, None], "sse": 5.0, "changed": 0}
+    assert kmeans._update({"c": c, "p": c}, stats, None, counted=False)[1]
+    stats["sums"] = stats["sums"] + [[1e-6, 0], [0, 0]]
+    assert not kmeans._update({"c": c, "p": c}, stats, None, counted=False)[1]
